@@ -193,3 +193,119 @@ def patient_documents(tables: ResourceTables, fixed_width: bool = False) -> Data
     inner joins through the practitioner directory.
     """
     return documents_from_parts(DocumentParts(tables, fixed_width))
+
+
+# Relations a document nests, in document order: relation name, list column and child id field.
+RELATIONS = [
+    ("practitioner", "practitioners", "role_id"),
+    ("organization", "organization", "id"),
+    ("sample", "samples", "id"),
+    ("specimen", "specimens", "id"),
+    ("impression", "clinicalImpressions", "id"),
+    ("observation", "observations", "obs_id"),
+    ("family_history", "familyMemberHistory", "fmh_id"),
+    ("request", "serviceRequests", "id"),
+    ("study", "studies", "id"),
+]
+
+
+def document_edges(parts: DocumentParts) -> DataFrame:
+    """``id, relation, child_id``: one row per nested child of each patient document.
+
+    The edges are derived from the same flat relations the documents are
+    built from, without building the nested rows, so sizing and auditing the
+    documents never has to hold a whole document in one row. Exploding the
+    documents gives exactly these rows.
+    """
+    pid = parts.patients.select(F.col("id").alias("_pid"))
+
+    def owned(df: DataFrame, patient: F.Column, relation: str, child: str) -> DataFrame:
+        e = df.select(patient.alias("id"), F.lit(relation).alias("relation"), F.col(child).alias("child_id"))
+        return e.join(pid, e["id"] == pid["_pid"], "left_semi")
+
+    p = parts.patients
+    team = p.select("id", F.explode(F.array_distinct(F.col("generalPractitioner")["id"])).alias("_role"))
+    d = broadcast_if_small(parts.directory.select("role_id"), R.DIRECTORY_BROADCAST_ROWS)
+    practitioners = team.join(d, team["_role"] == d["role_id"], "inner").select(
+        "id", F.lit("practitioner").alias("relation"), F.col("role_id").alias("child_id")
+    )
+    orgs = broadcast_if_small(parts.organizations.select(F.col("id").alias("_org")), R.DIRECTORY_BROADCAST_ROWS)
+    organization = p.join(orgs, p["managingOrganization"]["id"] == orgs["_org"], "inner").select(
+        "id", F.lit("organization").alias("relation"), F.col("_org").alias("child_id")
+    )
+    samples = owned(parts.samples_with_parent, F.col("subject")["id"], "sample", "id")
+    specimens = owned(parts.roots, F.col("subject")["id"], "specimen", "id")
+    assessed = parts.impressions_with_assessor
+    impressions = owned(assessed, F.col("subject")["id"], "impression", "id")
+    items = assessed.select(
+        F.col("subject")["id"].alias("_owner"), F.explode(F.array_distinct(F.col("iiu")["uri"])).alias("_item")
+    )
+    items = items.join(pid, items["_owner"] == pid["_pid"], "left_semi")
+    obs = parts.observations_with_performer.select("obs_id")
+    observations = items.join(obs, items["_item"] == obs["obs_id"], "inner").select(
+        F.col("_owner").alias("id"), F.lit("observation").alias("relation"), F.col("obs_id").alias("child_id")
+    )
+    fmh = parts.family_histories.select("fmh_id")
+    histories = items.join(fmh, items["_item"] == fmh["fmh_id"], "inner").select(
+        F.col("_owner").alias("id"), F.lit("family_history").alias("relation"), F.col("fmh_id").alias("child_id")
+    )
+    requests = owned(parts.requests_with_requester, F.col("subject")["id"], "request", "id")
+    studies = owned(parts.study_enrollment, F.col("patient"), "study", "id")
+    out = practitioners
+    for e in [organization, samples, specimens, impressions, observations, histories, requests, studies]:
+        out = out.unionByName(e)
+    return out
+
+
+def flatten_documents(parts: DocumentParts) -> DataFrame:
+    """``id, relation, child_id, copies``: each distinct nested child of each document and how often it occurs."""
+    return document_edges(parts).groupBy("id", "relation", "child_id").agg(F.count(F.lit(1)).cast("int").alias("copies"))
+
+
+# Count columns of document_child_counts, by relation.
+COUNT_COLUMNS = [
+    ("n_practitioners", "practitioner"),
+    ("n_samples", "sample"),
+    ("n_specimens", "specimen"),
+    ("n_impressions", "impression"),
+    ("n_observations", "observation"),
+    ("n_family_histories", "family_history"),
+    ("n_requests", "request"),
+    ("n_studies", "study"),
+]
+
+
+def document_child_counts(parts: DocumentParts) -> DataFrame:
+    """Per patient document: the length of each nested list and whether it has an organization.
+
+    Counted from :func:`document_edges` with one partial aggregation, so the
+    report sizes documents before (or instead of) building them.
+    """
+    counts = document_edges(parts).groupBy(F.col("id").alias("_pid")).agg(
+        *[F.count(F.when(F.col("relation") == r, 1)).alias(c) for c, r in COUNT_COLUMNS],
+        F.count(F.when(F.col("relation") == "organization", 1)).alias("_orgs"),
+    )
+    p = parts.patients.select("id")
+    out = p.join(counts, p["id"] == counts["_pid"], "left")
+    return out.select(
+        "id",
+        F.coalesce(F.col("n_practitioners"), F.lit(0)).cast("int").alias("n_practitioners"),
+        (F.coalesce(F.col("_orgs"), F.lit(0)) > 0).alias("has_organization"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c) for c, _ in COUNT_COLUMNS[1:]],
+    )
+
+
+def largest_documents(parts: DocumentParts, n: int = 100) -> DataFrame:
+    """``rank, id, total``: the ``n`` documents with the most nested records, ties by smaller id.
+
+    ``total`` sums the eight list lengths. The top ``n`` are taken with a
+    global ordering and limit, which Spark plans as a per-partition top-k
+    followed by a merge of at most ``n`` rows per partition.
+    """
+    counts = document_child_counts(parts)
+    total = sum((F.col(c) for c, _ in COUNT_COLUMNS), F.lit(0)).cast("bigint")
+    top = counts.select("id", total.alias("total")).orderBy(F.col("total").desc(), F.col("id").asc()).limit(n)
+    from pyspark.sql import Window
+
+    w = Window.orderBy(F.col("total").desc(), F.col("id").asc())
+    return top.select(F.row_number().over(w).cast("int").alias("rank"), "id", "total")
