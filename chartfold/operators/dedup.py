@@ -3,8 +3,9 @@
 Exports repeat rows: exact copies of a resource, and for patients also later
 versions of the same id. Every projection of the document job first reduces
 a table to one row per id, keeping the row with the highest numeric
-``meta.versionId`` (then the latest ``meta.lastUpdated``, then a content hash so
-the choice never depends on partitioning).
+``meta.versionId``; between equal versions the latest ``meta.lastUpdated``,
+then the most complete row (most non-null columns), then a content hash, so
+the choice never depends on partitioning.
 
 The reduction is a ``groupBy(id)`` with ``max_by``, which Spark computes
 partially before the shuffle, so a heavily repeated id is combined map-side.
@@ -22,6 +23,11 @@ def version_number(meta: Column | str = "meta") -> Column:
     return m["versionId"].try_cast("bigint")
 
 
+def completeness(cols: list[str]) -> Column:
+    """The number of non-null values among ``cols``."""
+    return sum((F.col(c).isNotNull().cast("int") for c in cols), F.lit(0))
+
+
 def latest_per_id(df: DataFrame, key: str = "id") -> DataFrame:
     """Keep one row per ``key``: the one with the highest version, as described above.
 
@@ -35,6 +41,7 @@ def latest_per_id(df: DataFrame, key: str = "id") -> DataFrame:
         order = F.struct(
             version_number("meta").alias("v"),
             F.col("meta")["lastUpdated"].alias("t"),
+            completeness([c for c in others if c != "meta"]).alias("c"),
             F.xxhash64(*[F.col(c) for c in others]).alias("h"),
         )
     else:

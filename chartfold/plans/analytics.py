@@ -67,7 +67,7 @@ def organization_activity(tables: ResourceTables) -> DataFrame:
         F.col("id").alias("_role"), F.col("organization")["id"].alias("_org")
     )
     patients = _count_by(
-        latest_per_id(tables.patient.select("id", "meta", "managingOrganization")),
+        latest_per_id(tables.patient).select("id", "meta", "managingOrganization"),
         F.col("managingOrganization")["id"],
         "patients",
     )
@@ -338,7 +338,7 @@ def age_at_consultation(tables: ResourceTables) -> DataFrame:
         dates.partial_date(F.col("ci_consultation_date")["dateTime"]).alias("_date"),
         F.col("runtimePatientAge").alias("recorded_age"),
     )
-    pt = latest_per_id(tables.patient.select("id", "meta", "birthDate")).select(
+    pt = latest_per_id(tables.patient).select("id", "meta", "birthDate").select(
         F.col("id").alias("_patient"), F.col("birthDate")
     ).where(F.col("birthDate").rlike(r"^\d{4}-\d{2}-\d{2}$"))
     pt = pt.select("_patient", F.try_to_date("birthDate", "yyyy-MM-dd").alias("_birth")).where(F.col("_birth").isNotNull())
@@ -354,7 +354,7 @@ def age_at_consultation(tables: ResourceTables) -> DataFrame:
 
 def name_keys(tables: ResourceTables) -> DataFrame:
     """``id, family_key, given_key, birthDate`` of each patient, names normalized for matching."""
-    p = latest_per_id(tables.patient.select("id", "meta", "name", "birthDate"))
+    p = latest_per_id(tables.patient).select("id", "meta", "name", "birthDate")
     first = F.get("name", 0)
     return p.select(
         "id",

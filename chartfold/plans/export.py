@@ -144,7 +144,7 @@ def committed_paths(spark: SparkSession, out_dir: str) -> list[str]:
 def document_store(parts: DocumentParts) -> DataFrame:
     """The documents with ``version_id`` (numeric ``meta.versionId``) and ``from_delta`` false."""
     docs = documents_from_parts(parts)
-    versions = latest_per_id(parts.tables.patient.select("id", "meta")).select(
+    versions = latest_per_id(parts.tables.patient).select("id", "meta").select(
         F.col("id").alias("_vid"), version_number("meta").alias("version_id")
     )
     return docs.join(versions, docs["id"] == versions["_vid"], "left").drop("_vid").withColumn("from_delta", F.lit(False))
@@ -245,7 +245,7 @@ def touched_patients(parts: DocumentParts, since: str) -> DataFrame:
         return keyed.join(table, keyed["_ref"] == table["_k"], "left").drop("_ref", "_k")
 
     events = []
-    pts = latest_per_id(t.patient.select("id", "meta", "generalPractitioner", "managingOrganization"))
+    pts = latest_per_id(t.patient).select("id", "meta", "generalPractitioner", "managingOrganization")
     events.append(pts.select(F.col("id").alias("pid"), F.col("meta")["lastUpdated"].alias("t")))
     gp = pts.select(F.col("id").alias("pid"), F.explode(F.array_distinct(F.col("generalPractitioner")["id"])).alias("_r"))
     gp = gp.join(by_role, gp["_r"] == by_role["_k"], "inner")

@@ -62,7 +62,7 @@ def specimen_requests(tables: ResourceTables) -> DataFrame:
 
 def identifier_maps(tables: ResourceTables) -> DataFrame:
     """``resource, id, identifier`` for every patient and practitioner."""
-    pt = latest_per_id(tables.patient.select("id", "meta", "identifier")).select(
+    pt = latest_per_id(tables.patient).select("id", "meta", "identifier").select(
         F.lit("patient").alias("resource"), "id", fhir.identifier_map("identifier").alias("identifier")
     )
     pr = latest_per_id(tables.practitioner.select("id", "meta", "identifier")).select(
@@ -73,12 +73,12 @@ def identifier_maps(tables: ResourceTables) -> DataFrame:
 
 def patient_extension_values(tables: ResourceTables) -> DataFrame:
     """``id`` and the five family extension values of each patient."""
-    return latest_per_id(tables.patient.select("id", "meta", "extension")).select("id", *fhir.extension_values("extension"))
+    return latest_per_id(tables.patient).select("id", "meta", "extension").select("id", *fhir.extension_values("extension"))
 
 
 def patient_family_links(tables: ResourceTables) -> DataFrame:
     """``id, link``: each patient's links as ``{relationship, id}`` pairs."""
-    return latest_per_id(tables.patient.select("id", "meta", "link")).select("id", fhir.family_links("link").alias("link"))
+    return latest_per_id(tables.patient).select("id", "meta", "link").select("id", fhir.family_links("link").alias("link"))
 
 
 def observation_phenotypes(tables: ResourceTables) -> DataFrame:

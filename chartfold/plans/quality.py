@@ -258,7 +258,7 @@ def conflicting_identifiers(tables: ResourceTables) -> DataFrame:
     case-sensitively; a null system and null or empty values are ignored.
     Duplicate ``(value, patient)`` pairs are removed before the grouping.
     """
-    p = latest_per_id(tables.patient.select("id", "meta", "identifier"))
+    p = latest_per_id(tables.patient).select("id", "meta", "identifier")
     entries = (
         p.select("id", F.explode("identifier").alias("e"))
         .select("id", F.col("e")["system"].alias("system"), _trim_space(F.col("e")["value"]).alias("value"))
