@@ -9,6 +9,8 @@ the choice never depends on partitioning.
 
 The reduction is a ``groupBy(id)`` with ``max_by``, which Spark computes
 partially before the shuffle, so a heavily repeated id is combined map-side.
+Tables whose repeated ids only ever hold identical copies (every export but
+the patients) take the cheaper ``dropDuplicates`` path.
 """
 
 from __future__ import annotations
@@ -28,12 +30,17 @@ def completeness(cols: list[str]) -> Column:
     return sum((F.col(c).isNotNull().cast("int") for c in cols), F.lit(0))
 
 
-def latest_per_id(df: DataFrame, key: str = "id") -> DataFrame:
+def latest_per_id(df: DataFrame, key: str = "id", copies: bool = False) -> DataFrame:
     """Keep one row per ``key``: the one with the highest version, as described above.
 
-    Rows with equal content collapse; the column order is kept.
+    Rows with equal content collapse; the column order is kept. With
+    ``copies`` the table is known to repeat only identical rows under an id,
+    so any row will do and a plain ``dropDuplicates`` (cheaper than ordering
+    whole rows) is used.
     """
     cols = df.columns
+    if copies:
+        return df.dropDuplicates([key])
     others = [c for c in cols if c != key]
     if not others:
         return df.dropDuplicates([key])

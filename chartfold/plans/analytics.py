@@ -34,13 +34,13 @@ def practitioner_workload(tables: ResourceTables) -> DataFrame:
     the practitioner of the assessing or requesting role, whatever its
     organization. Counts per role are formed first, then mapped to practitioners.
     """
-    pr = latest_per_id(tables.practitioner.select("id", "meta")).select("id")
-    roles = latest_per_id(tables.practitioner_role.select("id", "meta", "practitioner")).select(
+    pr = latest_per_id(tables.practitioner.select("id", "meta"), copies=True).select("id")
+    roles = latest_per_id(tables.practitioner_role.select("id", "meta", "practitioner"), copies=True).select(
         F.col("id").alias("_role"), F.col("practitioner")["id"].alias("_pr")
     )
-    obs = _count_by(latest_per_id(tables.observation.select("id", "meta", "performer")), F.get("performer", 0)["id"], "observations")
-    ci_by_role = _count_by(latest_per_id(tables.clinical_impression.select("id", "meta", "assessor")), F.col("assessor")["id"], "impressions")
-    sr_by_role = _count_by(latest_per_id(tables.service_request.select("id", "meta", "requester")), F.col("requester")["id"], "requests")
+    obs = _count_by(latest_per_id(tables.observation.select("id", "meta", "performer"), copies=True), F.get("performer", 0)["id"], "observations")
+    ci_by_role = _count_by(latest_per_id(tables.clinical_impression.select("id", "meta", "assessor"), copies=True), F.col("assessor")["id"], "impressions")
+    sr_by_role = _count_by(latest_per_id(tables.service_request.select("id", "meta", "requester"), copies=True), F.col("requester")["id"], "requests")
 
     def per_practitioner(by_role: DataFrame, name: str) -> DataFrame:
         return (
@@ -62,8 +62,8 @@ def practitioner_workload(tables: ResourceTables) -> DataFrame:
 
 def organization_activity(tables: ResourceTables) -> DataFrame:
     """``id, patients, roles, impressions, requests`` per organization."""
-    org = latest_per_id(tables.organization.select("id", "meta")).select("id")
-    roles = latest_per_id(tables.practitioner_role.select("id", "meta", "organization")).select(
+    org = latest_per_id(tables.organization.select("id", "meta"), copies=True).select("id")
+    roles = latest_per_id(tables.practitioner_role.select("id", "meta", "organization"), copies=True).select(
         F.col("id").alias("_role"), F.col("organization")["id"].alias("_org")
     )
     patients = _count_by(
@@ -72,8 +72,8 @@ def organization_activity(tables: ResourceTables) -> DataFrame:
         "patients",
     )
     role_counts = _count_by(roles, F.col("_org"), "roles")
-    ci_by_role = _count_by(latest_per_id(tables.clinical_impression.select("id", "meta", "assessor")), F.col("assessor")["id"], "impressions")
-    sr_by_role = _count_by(latest_per_id(tables.service_request.select("id", "meta", "requester")), F.col("requester")["id"], "requests")
+    ci_by_role = _count_by(latest_per_id(tables.clinical_impression.select("id", "meta", "assessor"), copies=True), F.col("assessor")["id"], "impressions")
+    sr_by_role = _count_by(latest_per_id(tables.service_request.select("id", "meta", "requester"), copies=True), F.col("requester")["id"], "requests")
 
     def per_org(by_role: DataFrame, name: str) -> DataFrame:
         return (
@@ -96,7 +96,7 @@ def organization_activity(tables: ResourceTables) -> DataFrame:
 
 def study_cohort_sizes(tables: ResourceTables) -> DataFrame:
     """``id, title, enrolments, patients, unknown_members`` per research study."""
-    studies = latest_per_id(tables.research_study).select("id", "title")
+    studies = latest_per_id(tables.research_study, copies=True).select("id", "title")
     enrol = R.study_enrollment(tables.research_study, tables.patient_group)
     counts = enrol.groupBy(F.col("id").alias("_sid")).agg(F.count(F.lit(1)).alias("enrolments"))
     known = _patient_ids(tables)
@@ -149,7 +149,7 @@ POSITIVE = "POS"
 
 def phenotype_carriers(tables: ResourceTables) -> DataFrame:
     """``obs_id, subject_id, code, display, positive``: one row per coding of each counted observation."""
-    obs = latest_per_id(tables.observation.select("id", "meta", "status", "subject", "value", "interpretation"))
+    obs = latest_per_id(tables.observation.select("id", "meta", "status", "subject", "value", "interpretation"), copies=True)
     obs = obs.where(~F.coalesce(F.col("status").isin(IGNORED_STATUSES), F.lit(False)))
     return obs.select(
         F.col("id").alias("obs_id"),
@@ -222,7 +222,7 @@ def consultation_sequence(tables: ResourceTables) -> DataFrame:
     Numbering is by date (nulls last), then id, and runs in date buckets so
     a very active patient is spread over many tasks.
     """
-    ci = latest_per_id(tables.clinical_impression.select("id", "meta", "subject", "effective"))
+    ci = latest_per_id(tables.clinical_impression.select("id", "meta", "subject", "effective"), copies=True)
     known = _patient_ids(tables)
     rows = ci.select("id", F.col("subject")["id"].alias("patient_id"), dates.partial_date(F.col("effective")["dateTime"]).alias("date"))
     rows = rows.join(known, rows["patient_id"] == known["_pid"], "left_semi")
@@ -245,7 +245,7 @@ def consultation_sequence(tables: ResourceTables) -> DataFrame:
 
 def first_positive_phenotype(tables: ResourceTables) -> DataFrame:
     """``patient_id, code, first_date, observations`` per known patient and positive code."""
-    obs = latest_per_id(tables.observation.select("id", "meta", "status", "subject", "value", "interpretation", "effective"))
+    obs = latest_per_id(tables.observation.select("id", "meta", "status", "subject", "value", "interpretation", "effective"), copies=True)
     obs = obs.where(~F.coalesce(F.col("status").isin(IGNORED_STATUSES), F.lit(False)))
     obs = obs.where(fhir.first_interpretation_code("interpretation") == POSITIVE)
     rows = obs.select(
@@ -264,7 +264,7 @@ def first_positive_phenotype(tables: ResourceTables) -> DataFrame:
 
 def monthly_observation_counts(tables: ResourceTables) -> DataFrame:
     """``month, status, observations``: observations per ``YYYY-MM`` of their effective date and status."""
-    obs = latest_per_id(tables.observation.select("id", "meta", "status", "effective"))
+    obs = latest_per_id(tables.observation.select("id", "meta", "status", "effective"), copies=True)
     t = F.col("effective")["dateTime"]
     month = F.when(t.rlike(r"^\d{4}-\d{2}"), F.substring(t, 1, 7))
     return obs.groupBy(month.alias("month"), "status").agg(F.count(F.lit(1)).cast("bigint").alias("observations"))
@@ -272,10 +272,10 @@ def monthly_observation_counts(tables: ResourceTables) -> DataFrame:
 
 def request_turnaround(tables: ResourceTables) -> DataFrame:
     """``id, authored_on, first_received, turnaround_hours`` per service request."""
-    sr = latest_per_id(tables.service_request.select("id", "meta", "authoredOn")).select(
+    sr = latest_per_id(tables.service_request.select("id", "meta", "authoredOn"), copies=True).select(
         "id", dates.instant("authoredOn").alias("authored_on")
     )
-    sp = latest_per_id(tables.specimen.select("id", "meta", "request", "receivedTime"))
+    sp = latest_per_id(tables.specimen.select("id", "meta", "request", "receivedTime"), copies=True)
     received = (
         sp.select(dates.instant("receivedTime").alias("_t"), F.explode(F.array_distinct(F.col("request")["id"])).alias("_rid"))
         .where(F.col("_rid").isNotNull())
@@ -289,7 +289,7 @@ def request_turnaround(tables: ResourceTables) -> DataFrame:
 
 def late_updates(tables: ResourceTables, min_days: float = 30.0) -> DataFrame:
     """``id, effective_at, last_updated, delay_days``: observations updated more than ``min_days`` after their effective instant."""
-    obs = latest_per_id(tables.observation.select("id", "meta", "effective"))
+    obs = latest_per_id(tables.observation.select("id", "meta", "effective"), copies=True)
     rows = obs.select(
         "id",
         dates.instant(F.col("effective")["dateTime"]).alias("effective_at"),
@@ -313,7 +313,7 @@ def patient_timeline(tables: ResourceTables) -> DataFrame:
     """``patient_id, kind, id, date, seq``: each known patient's dated records in one ordered list."""
     events = None
     for name, ref, when in TIMELINE_SOURCES:
-        part = latest_per_id(tables.table(name)).select(
+        part = latest_per_id(tables.table(name), copies=True).select(
             F.col(ref)["id"].alias("patient_id"), F.lit(name).alias("kind"), "id", dates.partial_date(when()).alias("date")
         )
         events = part if events is None else events.unionByName(part)

@@ -23,6 +23,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartfold.operators.graph import ensure_checkpoint_dir
 from chartfold.operators.nesting import (
     broadcast_if_small,
     nest_by_membership,
@@ -69,7 +70,9 @@ class DocumentParts:
 
     @cached_property
     def directory(self) -> DataFrame:
-        return R.practitioner_directory(self.practitioner_roles, self.practitioners, self.organizations)
+        """The directory, materialized once: it is small, checked before each broadcast and used by five joins."""
+        ensure_checkpoint_dir(self.tables.spark)
+        return R.practitioner_directory(self.practitioner_roles, self.practitioners, self.organizations).checkpoint()
 
     @cached_property
     def patients(self) -> DataFrame:

@@ -225,7 +225,7 @@ def touched_patients(parts: DocumentParts, since: str) -> DataFrame:
     cut = F.to_timestamp(F.lit(since))
 
     def lu(df: DataFrame, key: str = "id", name: str = "_t") -> DataFrame:
-        return latest_per_id(df.select("id", "meta")).select(F.col("id").alias(key), F.col("meta")["lastUpdated"].alias(name))
+        return latest_per_id(df.select("id", "meta"), copies=True).select(F.col("id").alias(key), F.col("meta")["lastUpdated"].alias(name))
 
     role_t = lu(t.practitioner_role, "_role", "_rt")
     pr_t = lu(t.practitioner, "_pr", "_pt")
@@ -253,13 +253,13 @@ def touched_patients(parts: DocumentParts, since: str) -> DataFrame:
     mo = pts.join(org_t, pts["managingOrganization"]["id"] == org_t["_org"], "inner")
     events.append(mo.select(F.col("id").alias("pid"), F.col("_ot").alias("t")))
 
-    sp = latest_per_id(t.specimen.select("id", "meta", "subject", "parent"))
+    sp = latest_per_id(t.specimen.select("id", "meta", "subject", "parent"), copies=True)
     sp_t = sp.select(F.col("id").alias("_k"), F.col("meta")["lastUpdated"].alias("_spt"))
     spn = sp.select(F.col("subject")["id"].alias("pid"), F.col("meta")["lastUpdated"].alias("t"), F.get("parent", 0)["id"].alias("_p"))
     spn = spn.join(sp_t, spn["_p"] == sp_t["_k"], "left")
     events.append(spn.select("pid", _max_time(F.col("t"), F.col("_spt")).alias("t")))
 
-    ci = latest_per_id(t.clinical_impression.select("id", "meta", "subject", "assessor", "investigation"))
+    ci = latest_per_id(t.clinical_impression.select("id", "meta", "subject", "assessor", "investigation"), copies=True)
     ci_rows = with_ref(
         ci.select(
             "id",
@@ -273,7 +273,7 @@ def touched_patients(parts: DocumentParts, since: str) -> DataFrame:
     )
     events.append(ci_rows.select("pid", _max_time(F.col("_cit"), F.col("dir_t")).alias("t")))
     items = ci_rows.select("pid", F.explode(F.array_distinct("_items")).alias("_item"))
-    obs = latest_per_id(t.observation.select("id", "meta", "performer"))
+    obs = latest_per_id(t.observation.select("id", "meta", "performer"), copies=True)
     obs_t = with_ref(
         obs.select(F.col("id").alias("_oid"), F.col("meta")["lastUpdated"].alias("_obt"), F.get("performer", 0)["id"].alias("_perf")),
         F.col("_perf"),
@@ -285,7 +285,7 @@ def touched_patients(parts: DocumentParts, since: str) -> DataFrame:
     ifm = items.join(fmh_t, items["_item"] == fmh_t["_fid"], "inner")
     events.append(ifm.select("pid", F.col("_ft").alias("t")))
 
-    sr = latest_per_id(t.service_request.select("id", "meta", "subject", "requester", "extension"))
+    sr = latest_per_id(t.service_request.select("id", "meta", "subject", "requester", "extension"), copies=True)
     ci_lu = ci_rows.select(F.col("id").alias("_k"), _max_time(F.col("_cit"), F.col("dir_t")).alias("_cit2"))
     sr_rows = with_ref(
         sr.select(
@@ -300,8 +300,8 @@ def touched_patients(parts: DocumentParts, since: str) -> DataFrame:
     sr_rows = sr_rows.join(ci_lu, sr_rows["_ci"] == ci_lu["_k"], "left")
     events.append(sr_rows.select("pid", _max_time(F.col("_srt"), F.col("dir_t"), F.col("_cit2")).alias("t")))
 
-    st = latest_per_id(t.research_study.select("id", "meta", "enrollment"))
-    grp = latest_per_id(t.patient_group.select("id", "meta", "member"))
+    st = latest_per_id(t.research_study.select("id", "meta", "enrollment"), copies=True)
+    grp = latest_per_id(t.patient_group.select("id", "meta", "member"), copies=True)
     st_rows = st.select(F.col("meta")["lastUpdated"].alias("_stt"), F.explode(F.col("enrollment")["id"]).alias("_g"))
     gm = grp.select(F.col("id").alias("_gid"), F.col("meta")["lastUpdated"].alias("_gt"), F.explode(F.col("member")["entity"]["id"]).alias("pid"))
     sg = gm.join(st_rows, gm["_gid"] == st_rows["_g"], "inner")

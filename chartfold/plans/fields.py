@@ -22,7 +22,7 @@ from chartfold.sources.tables import ResourceTables
 
 def first_paths(tables: ResourceTables) -> DataFrame:
     """``id, first_item, first_code, age`` of each consultation, all read from first elements."""
-    ci = latest_per_id(tables.clinical_impression)
+    ci = latest_per_id(tables.clinical_impression, copies=True)
     return ci.select(
         "id",
         paths.extract_first_path("investigation", 0, "item", 0, "uri").alias("first_item"),
@@ -33,7 +33,7 @@ def first_paths(tables: ResourceTables) -> DataFrame:
 
 def group_member_ids(tables: ResourceTables) -> DataFrame:
     """``id, member_ids, size``: every member's entity id of each patient group, in order."""
-    g = latest_per_id(tables.patient_group)
+    g = latest_per_id(tables.patient_group, copies=True)
     return g.select(
         "id",
         paths.pluck_array_field("member", "entity", "id").alias("member_ids"),
@@ -43,7 +43,7 @@ def group_member_ids(tables: ResourceTables) -> DataFrame:
 
 def request_references(tables: ResourceTables) -> DataFrame:
     """``id, reference, ci_ref, ci_ref_fixed_width`` of each service request."""
-    sr = latest_per_id(tables.service_request)
+    sr = latest_per_id(tables.service_request, copies=True)
     ref = paths.extract_first_path("extension", 0, "valueReference", "reference")
     return sr.select(
         "id",
@@ -55,7 +55,7 @@ def request_references(tables: ResourceTables) -> DataFrame:
 
 def specimen_requests(tables: ResourceTables) -> DataFrame:
     """``id, position, request_id``: one edge per element of each specimen's request list."""
-    sp = latest_per_id(tables.specimen)
+    sp = latest_per_id(tables.specimen, copies=True)
     edges = paths.explode_references(sp, "id", "request", value_name="r", position_name="position")
     return edges.select("id", F.col("position").cast("int"), F.col("r")["id"].alias("request_id"))
 
@@ -65,7 +65,7 @@ def identifier_maps(tables: ResourceTables) -> DataFrame:
     pt = latest_per_id(tables.patient).select("id", "meta", "identifier").select(
         F.lit("patient").alias("resource"), "id", fhir.identifier_map("identifier").alias("identifier")
     )
-    pr = latest_per_id(tables.practitioner.select("id", "meta", "identifier")).select(
+    pr = latest_per_id(tables.practitioner.select("id", "meta", "identifier"), copies=True).select(
         F.lit("practitioner").alias("resource"), "id", fhir.identifier_map("identifier").alias("identifier")
     )
     return pt.unionByName(pr)
@@ -83,7 +83,7 @@ def patient_family_links(tables: ResourceTables) -> DataFrame:
 
 def observation_phenotypes(tables: ResourceTables) -> DataFrame:
     """``id, phenotype``: each observation's coded value as ``{code, display}`` pairs."""
-    obs = latest_per_id(tables.observation.select("id", "meta", "value"))
+    obs = latest_per_id(tables.observation.select("id", "meta", "value"), copies=True)
     return obs.select("id", fhir.phenotypes(F.col("value")["CodeableConcept"]["coding"]).alias("phenotype"))
 
 

@@ -39,7 +39,7 @@ def orphan_resources(tables: ResourceTables) -> DataFrame:
     """``resource, id, patient_ref``: records whose patient reference is null or unknown."""
     refs = None
     for name, ref in PATIENT_OWNED:
-        part = latest_per_id(tables.table(name).select("id", "meta", ref)).select(
+        part = latest_per_id(tables.table(name).select("id", "meta", ref), copies=True).select(
             F.lit(name).alias("resource"), "id", F.col(ref)["id"].alias("patient_ref")
         )
         refs = part if refs is None else refs.unionByName(part)
@@ -275,7 +275,7 @@ def conflicting_identifiers(tables: ResourceTables) -> DataFrame:
 
 def duplicate_container_barcodes(tables: ResourceTables) -> DataFrame:
     """``barcode, specimens, n``: normalized container barcodes on two or more specimens."""
-    s = latest_per_id(tables.specimen.select("id", "meta", "container"))
+    s = latest_per_id(tables.specimen.select("id", "meta", "container"), copies=True)
     values = F.flatten(
         F.transform(
             "container",
@@ -328,7 +328,7 @@ def invalid_field_values(tables: ResourceTables) -> DataFrame:
     deduped: dict[str, DataFrame] = {}
     for name, field, value, rule in FIELD_RULES:
         if name not in deduped:
-            deduped[name] = latest_per_id(tables.table(name))
+            deduped[name] = latest_per_id(tables.table(name), copies=name != "patient")
         v = value()
         part = (
             deduped[name]

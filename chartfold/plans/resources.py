@@ -28,17 +28,17 @@ DIRECTORY_BROADCAST_ROWS = 100_000
 
 def organizations(organization: DataFrame) -> DataFrame:
     """``id, name, alias``: one row per organization, ``alias`` its first alias."""
-    return latest_per_id(organization).select("id", "name", F.get("alias", 0).alias("alias"))
+    return latest_per_id(organization, copies=True).select("id", "name", F.get("alias", 0).alias("alias"))
 
 
 def practitioners(practitioner: DataFrame) -> DataFrame:
     """``id, name, identifier``: one row per practitioner with its identifier map."""
-    return latest_per_id(practitioner).select("id", "name", fhir.identifier_map("identifier").alias("identifier"))
+    return latest_per_id(practitioner, copies=True).select("id", "name", fhir.identifier_map("identifier").alias("identifier"))
 
 
 def practitioner_roles(practitioner_role: DataFrame) -> DataFrame:
     """``id, practitioner, org_id``: one row per role, inactive roles included."""
-    return latest_per_id(practitioner_role).select(
+    return latest_per_id(practitioner_role, copies=True).select(
         "id", "practitioner", F.col("organization")["id"].alias("org_id")
     )
 
@@ -84,7 +84,7 @@ def patients(patient: DataFrame) -> DataFrame:
 
 def observations(observation: DataFrame) -> DataFrame:
     """One row per observation with phenotypes, interpretation code and first performer."""
-    return latest_per_id(observation).select(
+    return latest_per_id(observation, copies=True).select(
         "id",
         "status",
         "code",
@@ -100,7 +100,7 @@ def observations(observation: DataFrame) -> DataFrame:
 
 def impressions(clinical_impression: DataFrame) -> DataFrame:
     """One row per consultation with its age, assessor role and first investigation's items."""
-    return latest_per_id(clinical_impression).select(
+    return latest_per_id(clinical_impression, copies=True).select(
         "id",
         "subject",
         "status",
@@ -113,7 +113,7 @@ def impressions(clinical_impression: DataFrame) -> DataFrame:
 
 def family_histories(family_history: DataFrame) -> DataFrame:
     """One row per family history, keyed ``fmh_id`` for nesting under consultations."""
-    return latest_per_id(family_history).select(
+    return latest_per_id(family_history, copies=True).select(
         F.col("id").alias("fmh_id"), "status", "patient", "relationship", "date", "note"
     )
 
@@ -132,7 +132,7 @@ def service_requests(service_request: DataFrame, fixed_width: bool = False) -> D
     """
     ref = impression_reference(service_request)
     ci_ref = paths.reference_id_fixed_width(ref) if fixed_width else paths.reference_id(ref)
-    return latest_per_id(service_request).select(
+    return latest_per_id(service_request, copies=True).select(
         "id",
         "status",
         "intent",
@@ -147,7 +147,7 @@ def service_requests(service_request: DataFrame, fixed_width: bool = False) -> D
 
 def specimen_rows(specimen: DataFrame) -> DataFrame:
     """One row per specimen: request ids, the first container's barcodes and the first parent id."""
-    return latest_per_id(specimen).select(
+    return latest_per_id(specimen, copies=True).select(
         "id",
         "subject",
         "status",
@@ -265,13 +265,13 @@ def samples_with_parent(samples: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _enrolled_groups(research_study: DataFrame) -> DataFrame:
-    return latest_per_id(research_study).select(
+    return latest_per_id(research_study, copies=True).select(
         F.col("id").alias("study_id"), "title", F.explode(F.col("enrollment")["id"]).alias("group_id")
     )
 
 
 def _members(patient_group: DataFrame, member: F.Column) -> DataFrame:
-    return latest_per_id(patient_group).select(F.col("id").alias("_group_id"), F.explode("member").alias("_m")).select(
+    return latest_per_id(patient_group, copies=True).select(F.col("id").alias("_group_id"), F.explode("member").alias("_m")).select(
         "_group_id", member.alias("patient")
     )
 

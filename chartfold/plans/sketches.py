@@ -45,7 +45,7 @@ def distinct_patients_per_code(tables: ResourceTables) -> DataFrame:
 def observation_count_quantiles(tables: ResourceTables) -> DataFrame:
     """``p50, p90, p99, max, patients`` of the number of observations per known patient (0 included)."""
     pts = tables.patient.select(F.col("id").alias("pid")).where(F.col("pid").isNotNull()).distinct()
-    obs = latest_per_id(tables.observation.select("id", "meta", "subject"))
+    obs = latest_per_id(tables.observation.select("id", "meta", "subject"), copies=True)
     counts = obs.groupBy(F.col("subject")["id"].alias("_sid")).agg(F.count(F.lit(1)).alias("_n"))
     per_patient = pts.join(counts, pts["pid"] == counts["_sid"], "left").select(
         F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("n")
