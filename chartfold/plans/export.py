@@ -223,6 +223,7 @@ def touched_patients(parts: DocumentParts, since: str) -> DataFrame:
     """
     t = parts.tables
     cut = F.to_timestamp(F.lit(since))
+    ci_ref = paths.reference_id_fixed_width if parts.fixed_width else paths.reference_id
 
     def lu(df: DataFrame, key: str = "id", name: str = "_t") -> DataFrame:
         return latest_per_id(df.select("id", "meta"), copies=True).select(F.col("id").alias(key), F.col("meta")["lastUpdated"].alias(name))
@@ -241,8 +242,9 @@ def touched_patients(parts: DocumentParts, since: str) -> DataFrame:
     by_pr = dir_t.groupBy(F.col("practitioner_id").alias("_k")).agg(F.max("dir_t").alias("dir_t"))
 
     def with_ref(df: DataFrame, ref: Column, table: DataFrame) -> DataFrame:
+        # Inner: a record whose directory reference is unknown is dropped from the documents too.
         keyed = df.withColumn("_ref", ref)
-        return keyed.join(table, keyed["_ref"] == table["_k"], "left").drop("_ref", "_k")
+        return keyed.join(table, keyed["_ref"] == table["_k"], "inner").drop("_ref", "_k")
 
     events = []
     pts = latest_per_id(t.patient).select("id", "meta", "generalPractitioner", "managingOrganization")
@@ -254,7 +256,8 @@ def touched_patients(parts: DocumentParts, since: str) -> DataFrame:
     events.append(mo.select(F.col("id").alias("pid"), F.col("_ot").alias("t")))
 
     sp = latest_per_id(t.specimen.select("id", "meta", "subject", "parent"), copies=True)
-    sp_t = sp.select(F.col("id").alias("_k"), F.col("meta")["lastUpdated"].alias("_spt"))
+    # Only a collected specimen is nested as a sample's parent.
+    sp_t = sp.where(F.get("parent", 0)["id"].isNull()).select(F.col("id").alias("_k"), F.col("meta")["lastUpdated"].alias("_spt"))
     spn = sp.select(F.col("subject")["id"].alias("pid"), F.col("meta")["lastUpdated"].alias("t"), F.get("parent", 0)["id"].alias("_p"))
     spn = spn.join(sp_t, spn["_p"] == sp_t["_k"], "left")
     events.append(spn.select("pid", _max_time(F.col("t"), F.col("_spt")).alias("t")))
@@ -292,12 +295,12 @@ def touched_patients(parts: DocumentParts, since: str) -> DataFrame:
             F.col("subject")["id"].alias("pid"),
             F.col("meta")["lastUpdated"].alias("_srt"),
             F.col("requester")["id"].alias("_rq"),
-            paths.reference_id(paths.extract_first_path("extension", 0, "valueReference", "reference")).alias("_ci"),
+            ci_ref(paths.extract_first_path("extension", 0, "valueReference", "reference")).alias("_ci"),
         ),
         F.col("_rq"),
         by_role,
     )
-    sr_rows = sr_rows.join(ci_lu, sr_rows["_ci"] == ci_lu["_k"], "left")
+    sr_rows = sr_rows.join(ci_lu, sr_rows["_ci"] == ci_lu["_k"], "inner")
     events.append(sr_rows.select("pid", _max_time(F.col("_srt"), F.col("dir_t"), F.col("_cit2")).alias("t")))
 
     st = latest_per_id(t.research_study.select("id", "meta", "enrollment"), copies=True)

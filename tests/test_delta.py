@@ -153,3 +153,11 @@ def test_stream_new_observations(spark, tmp_path):
     write_lines(spark, src, LINES, "a")
     got = ST.stream_new_observations_per_patient(spark, src + "/a", str(tmp_path / "t"), str(tmp_path / "c"), file_glob="*.parquet")
     assert {r["subject_id"]: r["observations"] for r in got.collect()} == {"PA1": 2}
+
+
+def test_touched_patients_bounds(spark):
+    parts = DocumentParts(golden_tables(spark))
+    assert X.touched_patients(parts, "2100-01-01T00:00:00Z").count() == 0
+    got = {r["id"]: r["changed_at"] for r in X.touched_patients(parts, "2000-01-01T00:00:00Z").collect()}
+    assert sorted(got) == ["PA1", "PA2", "PA3"]
+    assert all(v == dt.datetime(2020, 1, 1) for v in got.values())
