@@ -58,6 +58,31 @@ def write_bulk_files(records: DataFrame, path: str, mode: str = "errorifexists")
     records.select(F.concat_ws("\n", "action", "document").alias("value")).write.mode(mode).text(path)
 
 
+def write_index(
+    docs: DataFrame,
+    index: str = INDEX,
+    options: dict[str, str] | None = None,
+    mapping_type: str | None = None,
+) -> None:
+    """Write documents straight into a search index through the Elasticsearch Spark connector.
+
+    Needs the connector on the classpath; ``options`` carries its settings
+    (``es.nodes``, ``es.port``, ...). Each document is keyed by its ``id`` so
+    a re-run replaces documents instead of adding copies; a null id fails the
+    job first. Without the connector use :func:`write_bulk_files`.
+    """
+    resource = f"{index}/{mapping_type}" if mapping_type else index
+    checked = docs.withColumn("id", _checked_id(F.col("id")))
+    (
+        checked.write.format("org.elasticsearch.spark.sql")
+        .options(**(options or {}))
+        .option("es.mapping.id", "id")
+        .option("es.write.operation", "index")
+        .mode("append")
+        .save(resource)
+    )
+
+
 def read_bulk_actions(spark: SparkSession, paths_: list[str]) -> DataFrame:
     """``doc_id, action``: the action lines of bulk files, with the document id they announce.
 
@@ -334,6 +359,7 @@ __all__ = [
     "bulk_records",
     "write_bulk_files",
     "read_bulk_actions",
+    "write_index",
     "export_resumable",
     "committed_paths",
     "document_store",
