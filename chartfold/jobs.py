@@ -59,38 +59,47 @@ def flatten_documents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def organizations(spark: SparkSession, base: str) -> DataFrame:
+    """Organizations with their first alias, one row per id."""
     return _parts(spark, base).organizations
 
 
 def practitioners(spark: SparkSession, base: str) -> DataFrame:
+    """Practitioners with their identifier map, one row per id."""
     return _parts(spark, base).practitioners
 
 
 def practitioner_roles(spark: SparkSession, base: str) -> DataFrame:
+    """Practitioner roles with their practitioner reference and organization id."""
     return _parts(spark, base).practitioner_roles
 
 
 def patients(spark: SparkSession, base: str) -> DataFrame:
+    """Patients with identifier map, family links and family extension values."""
     return _parts(spark, base).patients
 
 
 def observations(spark: SparkSession, base: str) -> DataFrame:
+    """Observations with phenotypes, interpretation code and first performer."""
     return _parts(spark, base).observations
 
 
 def impressions(spark: SparkSession, base: str) -> DataFrame:
+    """Consultations with recorded age, assessor role and first investigation's items."""
     return _parts(spark, base).impressions
 
 
 def family_histories(spark: SparkSession, base: str) -> DataFrame:
+    """Family histories keyed for nesting under consultations."""
     return _parts(spark, base).family_histories
 
 
 def service_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Service requests with the referenced consultation id and requester role."""
     return _parts(spark, base).service_requests
 
 
 def specimen_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Specimens with request ids, first container's barcodes and first parent id."""
     return _parts(spark, base).specimen_rows
 
 
@@ -100,18 +109,22 @@ def split_specimens(spark: SparkSession, base: str) -> DataFrame:
 
 
 def practitioner_directory(spark: SparkSession, base: str) -> DataFrame:
+    """One directory row per role with its practitioner and organization."""
     return _parts(spark, base).directory
 
 
 def observations_with_performer(spark: SparkSession, base: str) -> DataFrame:
+    """Observations with each directory row of their performing practitioner."""
     return _parts(spark, base).observations_with_performer
 
 
 def impressions_with_assessor(spark: SparkSession, base: str) -> DataFrame:
+    """Consultations with their assessing role's practitioner and organization."""
     return _parts(spark, base).impressions_with_assessor
 
 
 def requests_with_impression(spark: SparkSession, base: str) -> DataFrame:
+    """Service requests with the status and assessor of their consultation."""
     return _parts(spark, base).requests_with_impression
 
 
@@ -121,15 +134,18 @@ def requests_with_impression_fixed_width(spark: SparkSession, base: str) -> Data
 
 
 def requests_with_requester(spark: SparkSession, base: str) -> DataFrame:
+    """Service requests with their requesting role's practitioner and organization."""
     return _parts(spark, base).requests_with_requester
 
 
 def study_enrollment(spark: SparkSession, base: str) -> DataFrame:
+    """Patients each research study enrols through its groups, repeats kept."""
     t = ResourceTables(spark, base)
     return R.study_enrollment(t.research_study, t.patient_group)
 
 
 def study_members(spark: SparkSession, base: str) -> DataFrame:
+    """Study enrolment keeping each group's whole member entry."""
     t = ResourceTables(spark, base)
     return R.study_members(t.research_study, t.patient_group)
 
@@ -148,34 +164,42 @@ def nest_one(spark: SparkSession, base: str) -> DataFrame:
 
 
 def extract_first_path(spark: SparkSession, base: str) -> DataFrame:
+    """First investigation item, first investigation code and recorded age of each consultation."""
     return FL.first_paths(ResourceTables(spark, base))
 
 
 def pluck_array_field(spark: SparkSession, base: str) -> DataFrame:
+    """Member entity ids of each patient group, in order."""
     return FL.group_member_ids(ResourceTables(spark, base))
 
 
 def reference_id(spark: SparkSession, base: str) -> DataFrame:
+    """Consultation id of each request's literal reference, whole-id and fixed-width."""
     return FL.request_references(ResourceTables(spark, base))
 
 
 def explode_references(spark: SparkSession, base: str) -> DataFrame:
+    """One edge per element of each specimen's request list."""
     return FL.specimen_requests(ResourceTables(spark, base))
 
 
 def identifier_map(spark: SparkSession, base: str) -> DataFrame:
+    """Identifier maps of patients and practitioners."""
     return FL.identifier_maps(ResourceTables(spark, base))
 
 
 def extension_values(spark: SparkSession, base: str) -> DataFrame:
+    """Family extension values of each patient."""
     return FL.patient_extension_values(ResourceTables(spark, base))
 
 
 def family_links(spark: SparkSession, base: str) -> DataFrame:
+    """Links to relatives of each patient as relationship and id pairs."""
     return FL.patient_family_links(ResourceTables(spark, base))
 
 
 def phenotypes(spark: SparkSession, base: str) -> DataFrame:
+    """Phenotype code and display pairs of each observation."""
     return FL.observation_phenotypes(ResourceTables(spark, base))
 
 
@@ -188,34 +212,42 @@ def drop_nested_column(spark: SparkSession, base: str) -> DataFrame:
 
 
 def orphan_resources(spark: SparkSession, base: str) -> DataFrame:
+    """Patient-owned records whose patient is missing or unknown."""
     return Q.orphan_resources(ResourceTables(spark, base))
 
 
 def dropped_by_joins(spark: SparkSession, base: str) -> DataFrame:
+    """Rows in, matched and out of each inner join of the document job."""
     return Q.dropped_by_joins(ResourceTables(spark, base))
 
 
 def dangling_references(spark: SparkSession, base: str) -> DataFrame:
+    """References per path, and how many name no existing resource."""
     return Q.dangling_references(ResourceTables(spark, base))
 
 
 def duplicate_resources(spark: SparkSession, base: str) -> DataFrame:
+    """Resource ids stored more than once, with their distinct copies and top version."""
     return Q.duplicate_resources(ResourceTables(spark, base))
 
 
 def conflicting_identifiers(spark: SparkSession, base: str) -> DataFrame:
+    """Identifier values held by more than one patient."""
     return Q.conflicting_identifiers(ResourceTables(spark, base))
 
 
 def duplicate_container_barcodes(spark: SparkSession, base: str) -> DataFrame:
+    """Normalized container barcodes found on more than one specimen."""
     return Q.duplicate_container_barcodes(ResourceTables(spark, base))
 
 
 def invalid_field_values(spark: SparkSession, base: str) -> DataFrame:
+    """Coded and dated values that break their rule."""
     return Q.invalid_field_values(ResourceTables(spark, base))
 
 
 def scan_projected(spark: SparkSession, base: str) -> DataFrame:
+    """Rows, distinct ids, repeated rows and empty ids of each resource table."""
     return Q.scan_projected(ResourceTables(spark, base))
 
 
@@ -223,62 +255,77 @@ def scan_projected(spark: SparkSession, base: str) -> DataFrame:
 
 
 def practitioner_workload(spark: SparkSession, base: str) -> DataFrame:
+    """Observations performed and consultations and requests handled per practitioner."""
     return A.practitioner_workload(ResourceTables(spark, base))
 
 
 def organization_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Managed patients, roles, consultations and requests per organization."""
     return A.organization_activity(ResourceTables(spark, base))
 
 
 def study_cohort_sizes(spark: SparkSession, base: str) -> DataFrame:
+    """Enrolments, known patients and unknown members per research study."""
     return A.study_cohort_sizes(ResourceTables(spark, base))
 
 
 def family_pedigrees(spark: SparkSession, base: str) -> DataFrame:
+    """Members, probands and composition consistency per family id."""
     return A.family_pedigrees(ResourceTables(spark, base))
 
 
 def phenotype_frequencies(spark: SparkSession, base: str) -> DataFrame:
+    """Carrying observations and positive patients per phenotype code."""
     return A.phenotype_frequencies(ResourceTables(spark, base))
 
 
 def phenotype_cooccurrence(spark: SparkSession, base: str) -> DataFrame:
+    """Patients sharing each pair of positive phenotype codes (at least five)."""
     return A.phenotype_cooccurrence(ResourceTables(spark, base))
 
 
 def consultation_sequence(spark: SparkSession, base: str) -> DataFrame:
+    """Each patient's consultations in date order with the gap since the previous one."""
     return A.consultation_sequence(ResourceTables(spark, base))
 
 
 def first_positive_phenotype(spark: SparkSession, base: str) -> DataFrame:
+    """First date each patient was observed positive for each code."""
     return A.first_positive_phenotype(ResourceTables(spark, base))
 
 
 def monthly_observation_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Observations per month of effective date and status."""
     return A.monthly_observation_counts(ResourceTables(spark, base))
 
 
 def request_turnaround(spark: SparkSession, base: str) -> DataFrame:
+    """Hours from ordering each service request to its first received specimen."""
     return A.request_turnaround(ResourceTables(spark, base))
 
 
 def late_updates(spark: SparkSession, base: str) -> DataFrame:
+    """Observations updated more than thirty days after their effective time."""
     return A.late_updates(ResourceTables(spark, base))
 
 
 def patient_timeline(spark: SparkSession, base: str) -> DataFrame:
+    """Each patient's dated records of all kinds in one ordered sequence."""
     return A.patient_timeline(ResourceTables(spark, base))
 
 
 def age_at_consultation(spark: SparkSession, base: str) -> DataFrame:
+    """Recorded age at each consultation against the age implied by birth date."""
     return A.age_at_consultation(ResourceTables(spark, base))
 
 
 def patient_name_search_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Accent- and case-insensitive family and given name keys per patient."""
     return A.patient_name_search_keys(ResourceTables(spark, base))
 
 
 def patient_record_linkage(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of patient records with equal name keys and full birth date."""
     return A.patient_record_linkage(ResourceTables(spark, base))
 
 
@@ -305,22 +352,27 @@ def specimen_lineage(spark: SparkSession, base: str) -> DataFrame:
 
 
 def similar_patients_by_phenotype(spark: SparkSession, base: str) -> DataFrame:
+    """Each patient's five most similar patients by positive phenotype sets (exact)."""
     return SIM.top_similar_patients(A.positive_codes(ResourceTables(spark, base)), k=5)
 
 
 def approx_similar_patients(spark: SparkSession, base: str) -> DataFrame:
+    """Patient pairs whose positive phenotype sets have similarity at least 0.5."""
     return SIM.similar_pairs(A.positive_codes(ResourceTables(spark, base)), min_similarity=0.5)
 
 
 def approx_distinct_patients_per_phenotype(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct positive patients per phenotype code (HyperLogLog)."""
     return SK.distinct_patients_per_code(ResourceTables(spark, base))
 
 
 def approx_observation_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Quantiles of observations per patient from a KLL sketch, with exact max and count."""
     return SK.observation_count_quantiles(ResourceTables(spark, base))
 
 
 def approx_top_phenotypes(spark: SparkSession, base: str) -> DataFrame:
+    """The twenty phenotype codes carried by the most observations."""
     return SK.top_phenotypes(ResourceTables(spark, base), k=20)
 
 
@@ -401,21 +453,25 @@ def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def stream_export_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Latest version of every resource of the delta stream, as a keyed table."""
     table, ckpt = _stream_folders(spark, "stream-upsert")
     return ST.stream_export_upsert(spark, base, table, ckpt)
 
 
 def stream_hourly_line_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Delta lines per hour of receipt, lines later than a one-day watermark dropped."""
     table, ckpt = _stream_folders(spark, "stream-hourly")
     return ST.stream_hourly_line_counts(spark, base, table, ckpt)
 
 
 def stream_new_observations_per_patient(spark: SparkSession, base: str) -> DataFrame:
+    """Running count of distinct new observations per subject from the delta stream."""
     table, ckpt = _stream_folders(spark, "stream-observations")
     return ST.stream_new_observations_per_patient(spark, base, table, ckpt)
 
 
 def stream_document_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """The patient document store kept current as delta patient lines stream in."""
     table, ckpt = _stream_folders(spark, "stream-documents")
     current = ST.stream_document_refresh(spark, base, _parts(spark, base), table, ckpt)
     return current.select("id", "version_id", "active", "gender", "from_delta")
