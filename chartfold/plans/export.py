@@ -106,20 +106,25 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
 
 
-def _manifest(spark: SparkSession, out_dir: str) -> set[int]:
+def _manifest(spark: SparkSession, out_dir: str) -> dict[int, str]:
+    """Committed bucket -> the folder holding its committed attempt (at most a few rows)."""
     try:
-        rows = spark.read.parquet(os.path.join(out_dir, "_manifest")).select("bucket").distinct().collect()
+        rows = spark.read.parquet(os.path.join(out_dir, "_manifest")).groupBy("bucket").agg(F.min("path").alias("path")).collect()
     except AnalysisException:
-        return set()
-    return {r["bucket"] for r in rows}
+        return {}
+    return {r["bucket"]: r["path"] for r in rows}
 
 
-def _commit(spark: SparkSession, out_dir: str, bucket: int) -> None:
-    spark.createDataFrame([(bucket,)], "bucket int").coalesce(1).write.mode("append").parquet(
+def _commit(spark: SparkSession, out_dir: str, bucket: int, path: str) -> None:
+    spark.createDataFrame([(bucket, path)], "bucket int, path string").coalesce(1).write.mode("append").parquet(
         os.path.join(out_dir, "_manifest")
     )
 
 
+def _attempt() -> str:
+    return f"attempt={uuid.uuid4().hex}"
+
+
 STAGED = -1
 
 
@@ -135,19 +140,22 @@ def export_resumable(
     The records are first staged as Parquet, partitioned into ``buckets`` by
     a hash of the document id; then each bucket is written as bulk files to
     ``out_dir/bucket=<b>`` and recorded in a manifest (``out_dir/_manifest``).
-    A restart skips the staging and every bucket the manifest lists, and
-    rewrites (overwrites) any bucket that was interrupted, so each document
-    is published exactly once. Readers take only committed buckets
-    (:func:`committed_paths`); Spark's commit protocol keeps unfinished files
-    out of a bucket folder. ``max_buckets`` stops after that many buckets, to
+    Every attempt writes into a new folder of its own, so nothing is ever
+    overwritten or deleted. A restart skips the staging and every bucket the
+    manifest lists and writes interrupted buckets again into fresh attempt
+    folders, so each document is published exactly once: readers take only
+    the attempt the manifest names (:func:`committed_paths`), and an
+    abandoned attempt is never exposed. ``max_buckets`` stops after that many buckets, to
     split an export over several runs. Returns the committed bucket paths.
     """
     done = _manifest(spark, out_dir)
-    staging = os.path.join(out_dir, "_staging")
-    if STAGED not in done:
+    if STAGED in done:
+        staging = done[STAGED]
+    else:
+        staging = os.path.join(out_dir, "_staging", _attempt())
         staged = records.withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).cast("int"))
-        staged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-        _commit(spark, out_dir, STAGED)
+        staged.write.partitionBy("bucket").parquet(staging)
+        _commit(spark, out_dir, STAGED, staging)
     written = 0
     for b in range(buckets):
         if b in done:
@@ -155,15 +163,17 @@ def export_resumable(
         if max_buckets is not None and written >= max_buckets:
             break
         part = spark.read.parquet(staging).where(F.col("bucket") == b).drop("bucket")
-        write_bulk_files(part, os.path.join(out_dir, f"bucket={b}"), mode="overwrite")
-        _commit(spark, out_dir, b)
+        target = os.path.join(out_dir, f"bucket={b}", _attempt())
+        write_bulk_files(part, target)
+        _commit(spark, out_dir, b, target)
         written += 1
     return committed_paths(spark, out_dir)
 
 
 def committed_paths(spark: SparkSession, out_dir: str) -> list[str]:
     """The bucket folders of ``out_dir`` whose writes were committed."""
-    return [os.path.join(out_dir, f"bucket={b}") for b in sorted(_manifest(spark, out_dir)) if b != STAGED]
+    done = _manifest(spark, out_dir)
+    return [done[b] for b in sorted(done) if b != STAGED]
 
 
 def document_store(parts: DocumentParts) -> DataFrame:
