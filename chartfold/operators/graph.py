@@ -1,80 +1,62 @@
 """Iterative graph operators on DataFrames: connected components and pointer chains.
 
-Both run a small, data-independent number of DataFrame rounds driven from
-the Spark driver; each round is a distributed join plus aggregation, and the
-driver only reads one count per round to decide whether to stop. Lineage is
-cut every few rounds with ``DataFrame.checkpoint()`` into the session's
-checkpoint folder (``spark.checkpoint.dir``), so a lost executor recomputes
-at most a few rounds.
+Both run rounds of distributed joins and aggregations. The Spark driver reads
+only a few totals per round, to see whether anything still changes. Each round
+is written to the session's checkpoint folder, so a lost executor costs one
+round at most.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 3
+from chartfold.operators.storage import materialize
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, which must be a location shared by the cluster.
+def components_of_edges(edges: DataFrame) -> DataFrame:
+    """``id, component`` for every node of ``edges`` (``src, dst``, undirected): the smallest id it can reach.
 
-    The folder comes from ``spark.checkpoint.dir`` (or an earlier
-    ``setCheckpointDir``); the library never invents one.
+    Alternates two steps until the edges stay as they are. In the first, every
+    node hands its larger neighbours on to its smallest neighbour; in the
+    second, its smaller ones. Paths shrink by about half each time, and every
+    component ends as a star around its smallest node. Null ends and loops are
+    ignored.
     """
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    spark.sparkContext.setCheckpointDir(configured)
-    return spark.sparkContext.getCheckpointDir() or configured
-
-
-def _cut(df: DataFrame, round_no: int) -> DataFrame:
-    if round_no % CHECKPOINT_EVERY == 0:
-        ensure_checkpoint_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
-    return df
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    links = edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+    links = materialize(links.where("src is not null and dst is not null and src != dst").distinct())
+    before = None
+    while (now := _totals(links)) != before:
+        before = now
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        nearest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        links = both.where("v > u").join(nearest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        nearest = links.groupBy("u").agg(F.min("v").alias("m"))
+        handed = links.join(nearest, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        links = materialize(handed.unionByName(nearest.withColumnRenamed("m", "v")).distinct())
+    stars = links.select(F.col("u").alias("id"), F.col("v").alias("component"))
+    return stars.unionByName(stars.select(F.col("component").alias("id"), "component").distinct())
+
+
+def _totals(links: DataFrame) -> tuple:
+    """Number of links and a sum that tells sets of links apart."""
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, component``: the smallest node id of each node's connected component.
 
-    ``nodes`` has an ``id`` column; ``edges`` has ``src, dst`` (undirected,
-    ends that are not nodes are ignored). Labels start as the node's own id;
-    each round every node takes the smallest label among itself and its
-    neighbours, then jumps to the label of that label (pointer jumping), which
-    shortens long chains to a logarithmic number of rounds. The loop stops
-    when no label changes.
+    ``nodes`` has an ``id`` column; ``edges`` has ``src, dst`` (undirected, ends
+    that are not nodes are ignored). Nodes without edges are their own component.
     """
     ids = nodes.select("id").where(F.col("id").isNotNull()).distinct()
-    e = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
-    e = e.join(ids.select(F.col("id").alias("src")), "src", "left_semi").join(ids.select(F.col("id").alias("dst")), "dst", "left_semi")
-    both = e.select("src", "dst").unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = _cut(both, 0)
-
-    labels = ids.select("id", F.col("id").alias("label"))
-    for round_no in range(1, max_rounds + 1):
-        neighbour = both.join(labels.select(F.col("id").alias("dst"), F.col("label").alias("nl")), "dst").groupBy(
-            F.col("src").alias("id")
-        ).agg(F.min("nl").alias("nl"))
-        stepped = labels.join(neighbour, "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
-        )
-        jumped = stepped.alias("a").join(
-            stepped.select(F.col("id").alias("lid"), F.col("label").alias("ll")), F.col("a.label") == F.col("lid"), "left"
-        ).select("id", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label"))
-        jumped = _cut(jumped, round_no)
-        changed = jumped.alias("n").join(labels.alias("o"), "id").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.select("id", F.col("label").alias("component"))
+    for end in ("src", "dst"):
+        edges = edges.join(ids.withColumnRenamed("id", end), end, "left_semi")
+    found = components_of_edges(edges)
+    return ids.join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
 
 
-def follow_pointers(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
+def follow_pointers(nodes: DataFrame) -> DataFrame:
     """Resolve chains of ``id -> next`` pointers by pointer doubling.
 
     ``nodes`` has ``id`` (unique) and ``next`` (null at the end of a chain;
@@ -108,11 +90,9 @@ def follow_pointers(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
     state = state.join(kinds, state["jump"] == kinds["_k"], "left").select(
         "id", "jump", "hops", F.col("_kind").alias("done")
     )
-    state = _cut(state, 0)
+    state = materialize(state)
     pending = state.where(F.col("done").isNull()).count()
-    for round_no in range(1, max_rounds + 1):
-        if pending == 0:
-            break
+    while pending:
         nxt = state.select(F.col("id").alias("_j"), F.col("jump").alias("_jj"), F.col("hops").alias("_jh"), F.col("done").alias("_jd"))
         state = state.join(nxt, state["jump"] == nxt["_j"], "left").select(
             "id",
@@ -120,7 +100,7 @@ def follow_pointers(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.when(F.col("done").isNull(), F.col("hops") + F.col("_jh")).otherwise(F.col("hops")).alias("hops"),
             F.when(F.col("done").isNull(), F.col("_jd")).otherwise(F.col("done")).alias("done"),
         )
-        state = _cut(state, round_no)
+        state = materialize(state)
         still = state.where(F.col("done").isNull()).count()
         if still == pending:
             break

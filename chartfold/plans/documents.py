@@ -23,7 +23,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartfold.operators.graph import ensure_checkpoint_dir
+from chartfold.operators.storage import ensure_checkpoint_dir
 from chartfold.operators.nesting import (
     broadcast_if_small,
     nest_by_membership,

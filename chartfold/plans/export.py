@@ -22,7 +22,7 @@ from pyspark.sql.utils import AnalysisException
 
 from chartfold.functions import paths
 from chartfold.operators.dedup import latest_per_id, version_number
-from chartfold.operators.graph import ensure_checkpoint_dir
+from chartfold.operators.storage import ensure_checkpoint_dir
 from chartfold.plans import resources as R
 from chartfold.plans.documents import DOCUMENT_COLUMNS, DocumentParts, documents_from_parts
 from chartfold.sources import lines as L
