@@ -43,9 +43,9 @@ def _band_keys(line: Column) -> Column:
     half = lambda all_: F.filter(all_, lambda h: h.bitwiseAND(F.lit(1)) == 0)
     chosen = _let(hashes, lambda all_: _let(half(all_), lambda some: F.when(F.size(some) >= 4, some).otherwise(all_)))
     turns = [F.xxhash64(F.lit(i)) for i in range(BANDS * ROWS)]
-    least = lambda signs: [F.array_min(F.transform(signs, lambda h, t=t: h.bitwiseXOR(t))) for t in turns]
-    keys = lambda m: F.array(*[F.xxhash64(F.lit(b), *m[b * ROWS : (b + 1) * ROWS]) for b in range(BANDS)])
-    return _let(chosen, lambda signs: keys(least(signs)))
+    least = lambda signs, turn: F.array_min(F.transform(signs, lambda h: h.bitwiseXOR(turn)))
+    key = lambda signs, b: F.xxhash64(F.lit(b), *[least(signs, t) for t in turns[b * ROWS : (b + 1) * ROWS]])
+    return _let(chosen, lambda signs: F.array(*[key(signs, b) for b in range(BANDS)]))
 
 
 def _shingles(line: Column) -> Column:
