@@ -54,6 +54,13 @@ def _shingles(line: Column) -> Column:
     return F.when(F.char_length(line) < COMPARED_CHARS, F.array(line)).otherwise(F.array_distinct(every))
 
 
+def _alike(one: Column, other: Column, percent: int) -> Column:
+    """Whether the shingles that both lines have are ``percent`` per cent of all; each line is cut up once."""
+    enough = lambda n, common: common * 100 >= (n - common) * percent
+    both = lambda x, y: _let(F.size(F.array_intersect(x, y)), lambda common: enough(F.size(x) + F.size(y), common))
+    return _let(_shingles(one), lambda x: _let(_shingles(other), lambda y: both(x, y)))
+
+
 def _sent_if_small(table: DataFrame) -> DataFrame:
     """Mark a written table of a few longs per row for broadcasting, if it is small."""
     return F.broadcast(table) if table.count() <= SENT_ROWS else table
@@ -107,8 +114,6 @@ def _later_alike(different: DataFrame, lines: DataFrame, percent: int) -> DataFr
     named = pairs.select("id", "at").union(pairs.select("head_id", "head_at")).distinct()
     texts = materialize(lines.join(_sent_if_small(materialize(named)), ["id", "at"]).select("id", "at", "line"))
     both = pairs.join(texts, ["id", "at"]).join(texts.toDF("head_id", "head_at", "head"), ["head_id", "head_at"])
-    sizes = both.withColumns({"x": _shingles(F.col("line")), "y": _shingles(F.col("head"))})
-    common = F.size(F.array_intersect("x", "y"))
-    alike = sizes.withColumn("common", common).where(F.col("common") * 100 >= percent * (F.size("x") + F.size("y") - F.col("common")))
+    alike = both.where(_alike(F.col("line"), F.col("head"), percent))
     links = alike.select(F.struct("id", "at").alias("src"), F.struct(F.col("head_id").alias("id"), F.col("head_at").alias("at")).alias("dst"))
     return components_of_edges(links).where("id != component").select("id.*")
