@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import base64
 import os
+import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -17,11 +19,16 @@ import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
-from chartfold.llm.texts import map_texts
+from chartfold.llm.texts import map_texts, slices
 
 #: Splits a text into the pieces that are encoded separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The same for texts of ASCII characters alone, which it splits in half the time.
+ASCII_PATTERN = re.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII
+)
+
 #: Pieces, prefixes and token pairs remembered per process, of each kind.
 REMEMBERED = 400_000
 
@@ -36,6 +43,10 @@ class Vocabulary:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
+        #: Longest token by its last three bytes; it bounds the search for the last token of a prefix.
+        self.longest_ending: dict[bytes, int] = {}
+        for token in sorted(ranks, key=len):
+            self.longest_ending[token[-3:]] = len(token)
         self._parts: dict[int, tuple[int, int] | None] = {}
         self.fits: dict[tuple[int, int], bool] = {}
         self.mergeable = {t: r for t, r in ranks.items() if len(t) == 1 or self.parts(r)}
@@ -113,9 +124,9 @@ class PrefixEncoding:
     def _extend(self, stop: int) -> None:
         """Store the last token of every further prefix of up to ``stop`` bytes."""
         v, data, last = self.vocabulary, self.data, self.last
-        rank, longest, fits = v.mergeable.get, v.longest, v.fits
+        rank, fits, longest = v.mergeable.get, v.fits, v.longest_ending.get
         for end in range(len(last) + 1, stop + 1):
-            for start in range(end - longest if end > longest else 0, end):
+            for start in range(max(0, end - longest(data[max(0, end - 3) : end], 2)), end):
                 token = rank(data[start:end])
                 if token is not None:
                     if not start:
@@ -145,27 +156,28 @@ class TextEncoder:
 
     def __init__(self, vocabulary: Vocabulary, pattern: str = PATTERN):
         self.vocabulary, self._split = vocabulary, regex.compile(pattern).findall
-        self._pieces: dict[str, list[int]] = {}
+        self._split_ascii = ASCII_PATTERN.findall if pattern == PATTERN else self._split
+        self._pieces: dict[str, array] = {}
         self._last: dict[bytes, int] = {}
 
-    def encode(self, text: str) -> list[int]:
-        known, ids = self._pieces.get, []
-        for piece in self._split(text):
+    def encode(self, text: str) -> array:
+        known, ids = self._pieces.get, array("i")
+        for piece in self._split_ascii(text) if text.isascii() else self._split(text):
             ids += known(piece) or self._encode_piece(piece)
         return ids
 
-    def _encode_piece(self, piece: str) -> list[int]:
+    def _encode_piece(self, piece: str) -> array:
         data, v = piece.encode(), self.vocabulary
         if data in v.ranks:
             tokens = [v.ranks[data]]
         elif len(data) > LONG_PIECE:
-            return PrefixEncoding(v, data).tokens()
+            return array("i", PrefixEncoding(v, data).tokens())
         else:
             tokens = self._from_prefixes(data)
         if len(self._pieces) >= REMEMBERED:
             self._pieces.clear()
-        self._pieces[piece] = tokens
-        return tokens
+        known = self._pieces[piece] = array("i", tokens)
+        return known
 
     def _from_prefixes(self, data: bytes) -> list[int]:
         last, tokens = self._last, self.vocabulary.tokens
@@ -175,8 +187,10 @@ class TextEncoder:
         while end and data[:end] not in last:
             end -= 1
         rank, fits, fit = self.vocabulary.mergeable.get, self.vocabulary.fits.get, self.vocabulary.fit
+        longest = self.vocabulary.longest_ending.get
         for end in range(end + 1, len(data) + 1):
-            for start in range(end):
+            start = end - longest(data[end - 3 : end], 2) if end > 3 else 0
+            for start in range(start if start > 0 else 0, end):
                 token = rank(data[start:end])
                 if token is not None:
                     if not start:
@@ -219,7 +233,7 @@ def encode_texts(
 
     def start():
         encoder = _encoder(name)
-        return lambda texts: [[np.array(encoder.encode((t or b"").decode("utf-8", "replace")), np.int32) for t in texts]]
+        return lambda texts: [[np.array(encoder.encode((t or b"").decode("utf-8", "replace"))) for t in texts]]
 
     return map_texts(df, text, start, {ids: "array<int>"}, keep)
 
@@ -236,11 +250,13 @@ def decode_ids(df: DataFrame, ranks_path: str, ids: str = "token_ids", decoded:
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
 
     def run(batches):
-        token = _encoder(name).vocabulary.tokens.__getitem__
+        tokens = _encoder(name).vocabulary.tokens
+        table = np.array([tokens.get(i) for i in range(max(tokens) + 1)], object)
         for batch in batches:
-            lists = batch.column(keep.index(ids))
-            values = [b"".join(map(token, lists[i].as_py() or ())) for i in range(batch.num_rows)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values, pa.binary())], [*keep, decoded])
+            for part in slices(batch):
+                lists = part.column(keep.index(ids))
+                values = [b"".join(table[row.values.to_numpy()]) if row.is_valid else b"" for row in lists]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(values, pa.binary())], [*keep, decoded])
 
     schema = ", ".join([*(f"`{c}` {types[c]}" for c in keep), f"`{decoded}` binary"])
     return df.select(*[f"`{c}`" for c in keep]).mapInArrow(run, schema)
