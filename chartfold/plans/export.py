@@ -14,6 +14,7 @@ resources into a document store written at a new location, and
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -145,14 +146,16 @@ def export_resumable(
     manifest lists and writes interrupted buckets again into fresh attempt
     folders, so each document is published exactly once: readers take only
     the attempt the manifest names (:func:`committed_paths`), and an
-    abandoned attempt is never exposed. ``max_buckets`` stops after that many buckets, to
+    abandoned attempt is never exposed. ``buckets`` counts for the first run
+    alone; a restart keeps the number it was staged with. ``max_buckets`` stops after that many buckets, to
     split an export over several runs. Returns the committed bucket paths.
     """
     done = _manifest(spark, out_dir)
-    if STAGED in done:
+    if STAGED in done:  # the stored documents stay in the buckets they were dealt to
         staging = done[STAGED]
+        buckets = int(re.search(r"buckets=(\d+)", staging)[1])
     else:
-        staging = os.path.join(out_dir, "_staging", _attempt())
+        staging = os.path.join(out_dir, "_staging", f"buckets={buckets}", _attempt())
         staged = records.withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).cast("int"))
         staged.write.partitionBy("bucket").parquet(staging)
         _commit(spark, out_dir, STAGED, staging)
@@ -354,13 +357,22 @@ def touched_patients(parts: DocumentParts, since: str) -> DataFrame:
 
 
 def refresh_documents(existing: DataFrame, parts: DocumentParts, touched: DataFrame) -> DataFrame:
-    """Rebuild only the touched documents and upsert them into ``existing``; others stay untouched."""
+    """Rebuild only the touched documents and upsert them into ``existing``; others stay untouched.
+
+    A rebuilt document bears the version of the patient row it was built from. It
+    never replaces one that a delta brought with a higher version.
+    """
     ids = touched.select(F.col("id").alias("_tid"))
     rows = parts.patients.join(ids, parts.patients["id"] == ids["_tid"], "left_semi")
     rebuilt = narrowed_documents(parts, rows)
-    versions = existing.select(F.col("id").alias("_vid"), "version_id", "from_delta")
-    rebuilt = rebuilt.join(versions, rebuilt["id"] == versions["_vid"], "left").drop("_vid")
-    kept = existing.join(ids, existing["id"] == ids["_tid"], "left_anti")
+    versions = latest_per_id(parts.tables.patient).select(
+        F.col("id").alias("_vid"), version_number("meta").alias("version_id")
+    )
+    rebuilt = rebuilt.join(versions, rebuilt["id"] == versions["_vid"], "left").drop("_vid").withColumn("from_delta", F.lit(False))
+    newer = existing.select(F.col("id").alias("_nid"), F.col("version_id").alias("_nv"), F.col("from_delta").alias("_nd"))
+    stale = (rebuilt["id"] == newer["_nid"]) & newer["_nd"] & (newer["_nv"] > rebuilt["version_id"])
+    rebuilt = rebuilt.join(newer, stale, "left_anti")
+    kept = existing.join(rebuilt.select(F.col("id").alias("_tid")), existing["id"] == F.col("_tid"), "left_anti")
     return kept.unionByName(rebuilt.select(*existing.columns))
 
 

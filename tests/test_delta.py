@@ -88,6 +88,36 @@ def test_resumable_export_writes_each_document_once(spark, tmp_path):
     assert X.export_resumable(spark, records, out, buckets=6) == paths
 
 
+@pytest.mark.parametrize("buckets", [2, 9])
+def test_restart_with_another_bucket_number_keeps_all_documents(spark, tmp_path, buckets):
+    records = X.bulk_records(spark.range(0, 100).select(F.format_string("D%03d", "id").alias("id")))
+    out = str(tmp_path / "export")
+    X.export_resumable(spark, records, out, buckets=5, max_buckets=1)
+    paths = X.export_resumable(spark, records, out, buckets=buckets)
+    counts = X.read_bulk_actions(spark, paths).groupBy("doc_id").count().collect()
+    assert len(counts) == 100 and all(r["count"] == 1 for r in counts)
+
+
+def test_wrong_json_types_are_rejected(spark):
+    # made-up lines, each broken in one way
+    cases = {
+        '{"id":"a","gender":null}': None,
+        '{"id":5}': "type_mismatch",
+        '{"id":"a","gender":{"x":1}}': "type_mismatch",
+        '{"id":"a","birthDate":true}': "type_mismatch",
+        '{"id":"a","name":[{"family":"x","given":[1]}]}': "type_mismatch",
+        '{"id":"a","active":"yes"}': "type_mismatch",
+        '{"id":"a"}] junk': "malformed",
+        '{"id":"a"} junk': "malformed",
+        "{'id':'a'}": "malformed",
+    }
+    rows = [(i, "pt", text) for i, text in enumerate(cases)]
+    lines = spark.createDataFrame(rows, "line_id long, resource_file string, line string")
+    got = {r["line"]: r["reason"] for r in L.route_lines(lines).collect()}
+    assert got == cases
+    assert {r["line_id"] for r in L.scan_lines(lines).where("parse_ok").collect()} == {0}
+
+
 def test_upsert_is_idempotent(spark, lines, tmp_path):
     parts = DocumentParts(golden_tables(spark))
     store = X.write_store(X.document_store(parts), str(tmp_path / "v0"))

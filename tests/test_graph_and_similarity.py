@@ -8,7 +8,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from chartfold.operators.graph import connected_components, follow_pointers
+from chartfold.operators.graph import components_of_edges, connected_components, follow_pointers
 from chartfold.operators.sequencing import sequence_within
 from chartfold.plans.similarity import similar_pairs, top_similar_patients
 
@@ -123,3 +123,10 @@ def test_similar_pairs_exact(spark):
     df = spark.createDataFrame(rows, "patient_id string, code string")
     got = {(r[0], r[1], round(r[2], 9)) for r in similar_pairs(df, 0.5).collect()}
     assert got == want
+
+
+def test_long_path_in_falling_order_is_one_component(spark):
+    n = 2000
+    path = [("00000", f"{n:05d}"), *((f"{i:05d}", f"{i - 1:05d}") for i in range(n, 1, -1))]
+    found = components_of_edges(spark.createDataFrame(path, "src string, dst string"))
+    assert {r["component"] for r in found.collect()} == {"00000"}
