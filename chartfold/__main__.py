@@ -3,7 +3,8 @@
     spark-submit --py-files chartfold.zip -m chartfold <input folder> <output folder> [--format parquet|json] [--buckets N]
 
 The input folder holds one export per resource (``<table>.parquet``, or
-``<table>.ndjson`` with ``--format json``). The output folder receives the
+``<table>.ndjson`` with ``--format json``; the short file names of server dumps,
+such as ``pt.ndjson``, are found too). The output folder receives the
 bulk-load files bucket by bucket with a manifest of committed buckets, so the
 same command can be started again after a failure and finishes the export
 without writing any document twice.

@@ -189,6 +189,24 @@ def nest_many_where(
     )
 
 
+def nest_one_where(
+    parent: DataFrame,
+    child: DataFrame,
+    condition: Column,
+    parent_key: str,
+    name: str,
+    order_by: Sequence[str | Column],
+) -> DataFrame:
+    """General form of :func:`nest_one` for any boolean join ``condition``.
+
+    Of several matching children the one with the smallest ``order_by`` is
+    taken; a parent without any gets null. ``condition`` is read as by
+    :func:`nest_many_where`, at the same cost.
+    """
+    nested = nest_many_where(parent, child, condition, parent_key, name, order_by)
+    return nested.withColumn(name, F.get(name, F.lit(0)))
+
+
 def _has_path(dtype: T.DataType, parts: Sequence[str]) -> bool:
     while isinstance(dtype, T.ArrayType):
         dtype = dtype.elementType

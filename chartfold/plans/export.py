@@ -25,7 +25,7 @@ from chartfold.functions import paths
 from chartfold.operators.dedup import latest_per_id, version_number
 from chartfold.operators.storage import ensure_checkpoint_dir
 from chartfold.plans import resources as R
-from chartfold.plans.documents import DOCUMENT_COLUMNS, DocumentParts, documents_from_parts
+from chartfold.plans.documents import DOCUMENT_COLUMNS, DocumentParts, documents_from_parts, impression_documents
 from chartfold.sources import lines as L
 
 INDEX = "patient"
@@ -208,7 +208,10 @@ def narrowed_documents(parts: DocumentParts, patient_rows: DataFrame) -> DataFra
     narrowed = DocumentParts(parts.tables, parts.fixed_width)
     narrowed.__dict__["samples_with_parent"] = only(parts.samples_with_parent, F.col("subject")["id"])
     narrowed.__dict__["roots"] = only(parts.roots, F.col("subject")["id"])
-    narrowed.__dict__["impression_documents"] = only(parts.impression_documents, F.col("subject")["id"])
+    assessed = only(parts.impressions_with_assessor, F.col("subject")["id"])
+    narrowed.__dict__["impression_documents"] = impression_documents(
+        assessed, parts.observations_with_performer, parts.family_histories
+    )
     narrowed.__dict__["requests_with_requester"] = only(parts.requests_with_requester, F.col("subject")["id"])
     narrowed.__dict__["study_enrollment"] = only(parts.study_enrollment, F.col("patient"))
     for name in ["directory", "organizations"]:

@@ -9,13 +9,30 @@ only declare the plan; the operators select what they need.
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from chartfold import schemas
 
+#: File names, without extension, that dumps of the record server bear.
+DUMP_NAMES = {
+    "patient": "pt",
+    "practitioner": "pr",
+    "practitioner_role": "prr",
+    "organization": "org",
+    "observation": "obs",
+    "clinical_impression": "ci",
+    "family_history": "fmh",
+    "service_request": "sr",
+    "specimen": "sp",
+    "patient_group": "group",
+    "research_study": "study",
+}
+
 
 def read_table(
     spark: SparkSession,
@@ -61,22 +78,37 @@ def scan_ndjson(
 class ResourceTables:
     """Lazily opened resource exports stored under one folder.
 
-    Table ``name`` is read from ``<base>/<name>.<ext>`` under its declared
-    schema. Each table is opened once per instance, so the operators that share
-    a table also share its scan in the plan.
+    Table ``name`` is read from ``<base>/<name>.<ext>``, or where there is none
+    from the file that a server dump has for it (``pt.ndjson`` for ``patient``).
+    ``declared`` replaces the library's schema of the tables it names, to keep
+    fields that the library does not declare. Each table is opened once per
+    instance, so the operators that share a table also share its scan in the plan.
     """
 
-    def __init__(self, spark: SparkSession, base: str, fmt: str = "parquet", ext: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        base: str,
+        fmt: str = "parquet",
+        ext: str | None = None,
+        declared: Mapping[str, T.StructType] | None = None,
+    ):
         self.spark = spark
         self.base = base.rstrip("/")
         self.fmt = fmt
         self.ext = ext if ext is not None else {"parquet": "parquet", "json": "ndjson"}.get(fmt, fmt)
+        self.schemas = {**schemas.ALL_SCHEMAS, **(declared or {})}
 
     def path(self, name: str) -> str:
         return os.path.join(self.base, f"{name}.{self.ext}")
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.path(name), schemas.ALL_SCHEMAS[name], self.fmt)
+        try:
+            return read_table(self.spark, self.path(name), self.schemas[name], self.fmt)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND" or name not in DUMP_NAMES:
+                raise
+        return read_table(self.spark, self.path(DUMP_NAMES[name]), self.schemas[name], self.fmt)
 
     @cached_property
     def organization(self) -> DataFrame:

@@ -191,3 +191,22 @@ def test_touched_patients_bounds(spark):
     got = {r["id"]: r["changed_at"] for r in X.touched_patients(parts, "2000-01-01T00:00:00Z").collect()}
     assert sorted(got) == ["PA1", "PA2", "PA3"]
     assert all(v == dt.datetime(2020, 1, 1) for v in got.values())
+
+
+def test_half_written_base_store_is_written_again(spark, tmp_path):
+    src, table = str(tmp_path / "src"), str(tmp_path / "t")
+    write_lines(spark, src, LINES, "a")
+    parts = DocumentParts(golden_tables(spark))
+    base = X.document_store(parts).withColumn("line_id", F.lit(None).cast("bigint"))
+    # what a run leaves behind that stops while it commits the base store
+    base.where("id = 'PA2'").write.parquet(os.path.join(table, "batch=-1", "attempt=1"))
+    got = ST.stream_document_refresh(spark, src + "/a", parts, table, str(tmp_path / "c"), file_glob="*.parquet")
+    want = X.upsert_documents(X.document_store(parts), parts, X.latest_delta_patients(spark.createDataFrame(LINES, schemas.EXPORT_LINES)))
+    assert {r["id"]: r for r in got.select(want.columns).collect()} == {r["id"]: r for r in want.collect()}
+
+
+def test_refresh_builds_consultations_of_its_patients_only(spark):
+    parts = DocumentParts(golden_tables(spark))
+    rows = parts.patients.where("id = 'PA2'")
+    full = {r["id"]: r for r in documents_from_parts(parts).collect()}
+    assert [r for r in X.narrowed_documents(parts, rows).collect()] == [full["PA2"]]

@@ -11,7 +11,7 @@ from chartfold import schemas
 from chartfold.functions import dates, fhir, paths
 from chartfold.functions.text import fold_name, normalize_name
 from chartfold.operators.dedup import latest_per_id
-from chartfold.operators.nesting import drop_nested_column, nest_by_membership, nest_many, nest_many_where, nest_one
+from chartfold.operators.nesting import drop_nested_column, nest_by_membership, nest_many, nest_many_where, nest_one, nest_one_where
 
 
 def one_col(spark, values, dtype):
@@ -150,6 +150,8 @@ def test_nest_operators(spark):
     assert got == {"P1": ["C1", "C2"], "P2": ["C3"], "P3": []}
     where = nest_many_where(parent, child, F.col("id") == F.col("_child.v.pid"), "id", "kids", ["cid"])
     assert {r["id"]: [c["cid"] for c in r["kids"]] for r in where.collect()} == got
+    first = nest_one_where(parent, child, F.col("id") == F.col("_child.v.pid"), "id", "kid", ["cid"]).collect()
+    assert {r["id"]: r["kid"] and r["kid"]["cid"] for r in first} == {"P1": "C1", "P2": "C3", "P3": None}
     lists = spark.createDataFrame([("P1", ["C1", "C1", "C3"]), ("P2", []), ("P3", None)], "id string, ids array<string>")
     m = {r["id"]: [c["cid"] for c in r["kids"]] for r in nest_by_membership(lists, child, "id", "ids", "cid", "kids", ["cid"]).collect()}
     assert m == {"P1": ["C1", "C3"], "P2": [], "P3": []}

@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import types as T
 
 from chartfold import schemas
 from chartfold.__main__ import main
 from chartfold.plans import export as X
+from chartfold.plans import resources as R
 from chartfold.plans.documents import DocumentParts, documents_from_parts
-from chartfold.sources.tables import ResourceTables, scan_ndjson
+from chartfold.sources.tables import DUMP_NAMES, ResourceTables, scan_ndjson
 from tests.golden import RECORDS, golden_tables, with_meta
 
 
@@ -49,3 +51,22 @@ def test_command_line_export(spark, dump_dir, tmp_path):
     ids = sorted(r["doc_id"] for r in X.read_bulk_actions(spark, X.committed_paths(spark, out)).collect())
     assert ids == ["PA1", "PA2", "PA3"]
     assert os.path.isdir(os.path.join(out, "_manifest"))
+
+
+def test_command_line_reads_server_dump_names(spark, tmp_path):
+    for name, short in DUMP_NAMES.items():
+        lines = [with_meta(r) for r in RECORDS.get(name, [])]
+        (tmp_path / f"{short}.ndjson").write_text("\n".join(lines) + "\n")
+    out = str(tmp_path / "bulk")
+    main([str(tmp_path), out, "--format", "json", "--buckets", "2"])
+    ids = sorted(r["doc_id"] for r in X.read_bulk_actions(spark, X.committed_paths(spark, out)).collect())
+    assert ids == ["PA1", "PA2", "PA3"]
+
+
+def test_own_schema_keeps_undeclared_fields(spark, dump_dir, tmp_path):
+    # a made-up patient whose name has a field that the library does not declare
+    (tmp_path / "patient.ndjson").write_text('{"id":"PA1","meta":{"versionId":"1"},"name":[{"family":"Cedar","period":"2001"}]}\n')
+    name = T.ArrayType(T.StructType().add("family", "string").add("period", "string"))
+    own = T.StructType([T.StructField(f.name, name if f.name == "name" else f.dataType) for f in schemas.PATIENT.fields])
+    tables = ResourceTables(spark, str(tmp_path), fmt="json", declared={"patient": own})
+    assert R.patients(tables.patient).first()["name"][0]["period"] == "2001"
