@@ -8,12 +8,15 @@ others stay in the sort.
 Spark spreads the work by minimisers: equal strings of ``length`` bytes have the
 same smallest hash among their short grams. Runs of neighbouring strings with
 one minimiser travel together, equal runs are counted without their bytes, and
-only runs that resemble others in part are sorted.
+only runs that resemble others in part are sorted. Where one minimiser has very
+many different runs, Spark refines their bucket first: it splits it by the bytes
+around the minimiser, again and again, until every bucket is small.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,9 @@ PLACE_BITS = 24
 #: Bytes sorted at a time; runs with one minimiser are never parted.
 SORT_BYTES = 1_000_000
 
+#: Different runs in a bucket up to which one task sorts it; larger buckets are split.
+BUCKET_RUNS = 4096
+
 
 def repeated_starts(data: np.ndarray, room: np.ndarray, length: int) -> np.ndarray:
     """Positions whose next ``length`` bytes also start at another position.
@@ -146,7 +152,68 @@ def _sorted_spans(pieces: DataFrame, length: int) -> DataFrame:
     return by_minimiser.sortWithinPartitions("minimiser").mapInArrow(run, "id bigint, span bigint")
 
 
-def remove_repeated_spans(docs: DataFrame, id_: str = "doc_id", text: str = "text", length: int = 200) -> DataFrame:
+def _anchored(pieces: DataFrame) -> DataFrame:
+    """Add ``at``, the place of the minimiser in the piece, and ``width``, its length."""
+
+    def place(piece: bytes, minimiser: int) -> int:
+        return int(np.argmax(RangeHashes(piece).windows(GRAM).view(np.int64) == minimiser))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = [place(p.as_py(), m.as_py()) for p, m in zip(batch.column("piece"), batch.column("minimiser"), strict=True)]
+            new = [pa.array(at, pa.int32()), pa.array([GRAM] * len(at), pa.int32())]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *new], [*batch.schema.names, "at", "width"])
+
+    rows = pieces.select("id", "start", "minimiser", "copies", "piece")
+    return rows.mapInArrow(run, "id bigint, start int, minimiser bigint, copies bigint, piece binary, at int, width int")
+
+
+def _halves(pieces: DataFrame, length: int) -> DataFrame:
+    """Split every piece in two and name its new bucket by more of its bytes.
+
+    All strings of a piece hold the ``width`` bytes from ``at``. Of the rest of a
+    string, half or more lies before these bytes or after them. Strings of the
+    first kind share the half before, the others the half after, so equal
+    strings stay together.
+    """
+    grow = F.ceil((length - F.col("width")) / 2).cast("int")
+    last = F.col("at") - grow  # the last string with that many bytes before
+    first = F.greatest(last + 1, F.lit(0))
+    before = F.struct(
+        F.col("start").alias("start"), F.substring("piece", F.lit(1), last + length).alias("piece"),
+        last.alias("at"), (F.col("width") + grow).alias("width"),
+    )
+    after = F.struct(
+        (F.col("start") + first).alias("start"), F.substring("piece", first + 1, F.length("piece")).alias("piece"),
+        (F.col("at") - first).alias("at"), (length - grow + 1).alias("width"),
+    )
+    both = F.array(F.when(last >= 0, before), F.when(F.length("piece") - length >= first, after))
+    rows = pieces.select("id", "copies", F.col("minimiser").alias("outer"), F.explode(F.array_compact(both)).alias("half"))
+    known = F.substring("half.piece", F.col("half.at") + 1, F.col("half.width"))
+    bucket = F.xxhash64("outer", "half.width", known)
+    return rows.select("id", "half.*", "copies", bucket.alias("minimiser"), F.xxhash64("half.piece").alias("content"))
+
+
+def _refined(pieces: DataFrame, length: int, bucket_runs: int) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Pieces of large buckets in small ones, and ``id, span`` of those found to be repeated as a whole."""
+    small, spans, pieces = [], [], _anchored(pieces)
+    while True:
+        halves = materialize(_halves(pieces, length))
+        run = F.min(F.struct("id", "start", "piece", "at", "width")).alias("run")
+        contents = materialize(halves.groupBy("minimiser", "content").agg(F.sum("copies").alias("copies"), run))
+        again = halves.join(contents.where("copies > 1").select("minimiser", "content"), ["minimiser", "content"])
+        spans.append(again.select("id", _span(F.col("start"), F.col("start") + F.length("piece")).alias("span")))
+        kinds = contents.groupBy("minimiser").agg(F.count("*").alias("kinds")).where("kinds > 1")
+        left = contents.join(kinds, "minimiser").select("run.*", "minimiser", "copies", "kinds")
+        small.append(left.where(F.col("kinds") <= bucket_runs).drop("kinds"))
+        pieces = left.where(F.col("kinds") > bucket_runs)
+        if pieces.isEmpty():
+            return small, spans
+
+
+def remove_repeated_spans(
+    docs: DataFrame, id_: str = "doc_id", text: str = "text", length: int = 200, bucket_runs: int = BUCKET_RUNS
+) -> DataFrame:
     """``id_``, ``n_bytes``, ``kept``, ``n_removed`` and ``n_spans`` of every document.
 
     A byte is removed if it lies in a string of ``length`` bytes that also starts
@@ -155,7 +222,8 @@ def remove_repeated_spans(docs: DataFrame, id_: str = "doc_id", text: str = "tex
     the runs taken out. All is judged on the texts as given, and no string
     reaches beyond its text. Null, empty and shorter texts keep all they have.
     ``id_`` must be a long that tells the rows apart; equal texts under several
-    ids are copies of each other.
+    ids are copies of each other. One task sorts ``bucket_runs`` different runs
+    with one minimiser at most; the result does not depend on it.
     """
     texts = docs.select(F.col(id_).cast("bigint").alias("id"), F.col(text).cast("binary").alias("text"))
     runs = materialize(_all_runs(texts, length))
@@ -166,10 +234,16 @@ def remove_repeated_spans(docs: DataFrame, id_: str = "doc_id", text: str = "tex
     whole = shared.join(contents.where("copies > 1").select("minimiser", "content"), ["minimiser", "content"])
     whole = whole.select("id", _span(F.col("start"), F.col("start") + F.col("count") + length - 1).alias("span"))
 
-    several = contents.groupBy("minimiser").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    unlike = contents.join(several, "minimiser").select("run.*", "minimiser", "copies")
-    parts = _sorted_spans(_cut(texts, unlike, length), length)
-    spans = whole.unionByName(parts).groupBy("id").agg(F.collect_list("span").alias("spans"))
+    several = materialize(contents.groupBy("minimiser").agg(F.count("*").alias("kinds")).where("kinds > 1"))
+    unlike = lambda some: contents.join(several.where(some), "minimiser").select("run.*", "minimiser", "copies")
+    large = F.col("kinds") > bucket_runs
+    pieces = _cut(texts, unlike(~large), length)
+    if not several.where(large).isEmpty():
+        columns = ["id", "start", "minimiser", "copies", "piece"]
+        small, found = _refined(_cut(texts, unlike(large), length), length, bucket_runs)
+        pieces = reduce(DataFrame.unionByName, [part.select(columns) for part in small], pieces.select(columns))
+        whole = reduce(DataFrame.unionByName, found, whole)
+    spans = whole.unionByName(_sorted_spans(pieces, length)).groupBy("id").agg(F.collect_list("span").alias("spans"))
     return _without(texts.join(spans, "id", "left"), id_)
 
 
