@@ -227,10 +227,13 @@ def remove_repeated_spans(
     """
     texts = docs.select(F.col(id_).cast("bigint").alias("id"), F.col(text).cast("binary").alias("text"))
     runs = materialize(_all_runs(texts, length))
+    # the counts are written before they are joined, so that the join can split a frequent minimiser
+    shared = materialize(runs.groupBy("minimiser").agg(F.count("*").alias("n")).where("n > 1").select("minimiser"))
+    shared = materialize(runs.join(shared, "minimiser"))
     # one run stands for all of its content; any will do, for copies are repeated anyway
     any_run = [F.first(c).alias(c) for c in ("id", "start", "count")]
-    contents = materialize(runs.groupBy("minimiser", "content").agg(F.count("*").alias("copies"), *any_run))
-    whole = runs.join(contents.where("copies > 1").select("minimiser", "content"), ["minimiser", "content"])
+    contents = materialize(shared.groupBy("minimiser", "content").agg(F.count("*").alias("copies"), *any_run))
+    whole = shared.join(contents.where("copies > 1").select("minimiser", "content"), ["minimiser", "content"])
     whole = whole.select("id", _span(F.col("start"), F.col("start") + F.col("count") + length - 1).alias("span"))
 
     several = materialize(contents.groupBy("minimiser").agg(F.count("*").alias("kinds")).where("kinds > 1"))
