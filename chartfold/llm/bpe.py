@@ -14,6 +14,7 @@ import re
 from array import array
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import regex
 from pyspark import SparkFiles
@@ -29,10 +30,10 @@ ASCII_PATTERN = re.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII
 )
 
-#: Pieces, prefixes and token pairs remembered per process, of each kind.
+#: Pieces and token pairs remembered per process, of each kind.
 REMEMBERED = 400_000
 
-#: Bytes beyond which a piece is encoded alone and not remembered.
+#: Bytes beyond which a piece is not remembered.
 LONG_PIECE = 64
 
 
@@ -43,13 +44,17 @@ class Vocabulary:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
-        #: Longest token by its last three bytes; it bounds the search for the last token of a prefix.
-        self.longest_ending: dict[bytes, int] = {}
-        for token in sorted(ranks, key=len):
-            self.longest_ending[token[-3:]] = len(token)
         self._parts: dict[int, tuple[int, int] | None] = {}
         self.fits: dict[tuple[int, int], bool] = {}
-        self.mergeable = {t: r for t, r in ranks.items() if len(t) == 1 or self.parts(r)}
+        self.lengths = {rank: len(token) for token, rank in ranks.items()}
+        if any(bytes([b]) not in ranks for b in range(256)):
+            raise ValueError("the vocabulary lacks a single byte")
+        #: Finds the tokens that end at each byte, longest first; each byte is one character to it.
+        self.endings = ahocorasick.Automaton()
+        for token, rank in ranks.items():
+            if len(token) == 1 or self.parts(rank):
+                self.endings.add_word(token.decode("latin-1"), rank)
+        self.endings.make_automaton()
 
     @classmethod
     def read(cls, path: str) -> Vocabulary:
@@ -78,17 +83,22 @@ class Vocabulary:
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Undo the merges beside the boundary, latest first; no earlier merge may have crossed it."""
-        tokens, rank, before = self.tokens, self.ranks.get, len(self.ranks) + max(left, right)
+        tokens, ranks, parts = self.tokens, self.ranks, self._parts
+        one, other, before = tokens[left], tokens[right], len(ranks) + max(left, right)
         while True:
-            if rank(tokens[left] + tokens[right], before) < before:
+            joint = one + other
+            if joint in ranks and ranks[joint] < before:
                 return False
-            latest = max(left, right)
-            if len(tokens[latest]) == 1:
-                return True
             if left > right:
-                before, left = left, self.parts(left)[1]
+                if len(one) == 1:
+                    return True
+                before, left = left, parts[left][1]
+                one = tokens[left]
             else:  # of equal merges the left one comes first, and so does one across the boundary
-                before, right = right + 1, self.parts(right)[0]
+                if len(other) == 1:
+                    return True
+                before, right = right + 1, parts[right][0]
+                other = tokens[right]
 
 
 class PrefixEncoding:
@@ -123,42 +133,37 @@ class PrefixEncoding:
 
     def _extend(self, stop: int) -> None:
         """Store the last token of every further prefix of up to ``stop`` bytes."""
-        v, data, last = self.vocabulary, self.data, self.last
-        rank, fits, longest = v.mergeable.get, v.fits, v.longest_ending.get
-        for end in range(len(last) + 1, stop + 1):
-            for start in range(max(0, end - longest(data[max(0, end - 3) : end], 2)), end):
-                token = rank(data[start:end])
-                if token is not None:
-                    if not start:
-                        break
+        v, last = self.vocabulary, self.last
+        fits, fit, lengths = v.fits.get, v.fit, v.lengths
+        known = len(last)
+        begin = max(0, known - v.longest)
+        for at, token in v.endings.iter(self.data[begin:stop].decode("latin-1")):
+            end = begin + at + 1
+            if end > known:
+                start = end - lengths[token]
+                if start:
                     left = last[start - 1]
-                    fit = fits.get((left, token))
-                    if v.fit(left, token) if fit is None else fit:
-                        break
-            else:
-                raise ValueError("the vocabulary lacks a single byte")
-            last.append(token)
+                    apart = fits((left, token))
+                    if not (fit(left, token) if apart is None else apart):
+                        continue
+                last.append(token)
+                known = end
 
     def tokens(self) -> list[int]:
         found, end = [], len(self.data)
         while end:
             found.append(self.last[end - 1])
-            end -= len(self.vocabulary.tokens[found[-1]])
+            end -= self.vocabulary.lengths[found[-1]]
         return found[::-1]
 
 
 class TextEncoder:
-    """Encodes whole texts, each piece of the split pattern separately.
-
-    Pieces share their prefixes, and so the last token of each: a new piece only
-    costs the bytes by which it is longer than any prefix met before.
-    """
+    """Encodes whole texts, each piece of the split pattern separately; short pieces are remembered."""
 
     def __init__(self, vocabulary: Vocabulary, pattern: str = PATTERN):
         self.vocabulary, self._split = vocabulary, regex.compile(pattern).findall
         self._split_ascii = ASCII_PATTERN.findall if pattern == PATTERN else self._split
         self._pieces: dict[str, array] = {}
-        self._last: dict[bytes, int] = {}
 
     def encode(self, text: str) -> array:
         known, ids = self._pieces.get, array("i")
@@ -168,45 +173,12 @@ class TextEncoder:
 
     def _encode_piece(self, piece: str) -> array:
         data, v = piece.encode(), self.vocabulary
-        if data in v.ranks:
-            tokens = [v.ranks[data]]
-        elif len(data) > LONG_PIECE:
-            return array("i", PrefixEncoding(v, data).tokens())
-        else:
-            tokens = self._from_prefixes(data)
-        if len(self._pieces) >= REMEMBERED:
-            self._pieces.clear()
-        known = self._pieces[piece] = array("i", tokens)
-        return known
-
-    def _from_prefixes(self, data: bytes) -> list[int]:
-        last, tokens = self._last, self.vocabulary.tokens
-        if len(last) >= REMEMBERED:
-            last.clear()
-        end = len(data)
-        while end and data[:end] not in last:
-            end -= 1
-        rank, fits, fit = self.vocabulary.mergeable.get, self.vocabulary.fits.get, self.vocabulary.fit
-        longest = self.vocabulary.longest_ending.get
-        for end in range(end + 1, len(data) + 1):
-            start = end - longest(data[end - 3 : end], 2) if end > 3 else 0
-            for start in range(start if start > 0 else 0, end):
-                token = rank(data[start:end])
-                if token is not None:
-                    if not start:
-                        break
-                    left = last[data[:start]]
-                    apart = fits((left, token))
-                    if fit(left, token) if apart is None else apart:
-                        break
-            else:
-                raise ValueError("the vocabulary lacks a single byte")
-            last[data[:end]] = token
-        found, end = [], len(data)
-        while end:
-            found.append(last[data[:end]])
-            end -= len(tokens[found[-1]])
-        return found[::-1]
+        tokens = array("i", [v.ranks[data]] if data in v.ranks else PrefixEncoding(v, data).tokens())
+        if len(data) <= LONG_PIECE:
+            if len(self._pieces) >= REMEMBERED:
+                self._pieces.clear()
+            self._pieces[piece] = tokens
+        return tokens
 
 
 @lru_cache(maxsize=1)
