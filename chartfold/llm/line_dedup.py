@@ -35,17 +35,31 @@ def _let(value: Column, then) -> Column:
     return F.get(F.transform(F.array(value), then), F.lit(0))
 
 
-def _band_keys(line: Column) -> Column:
-    """MinHash keys of a line, one per band."""
+def _signs(line: Column) -> Column:
+    """Hashes of the shingles that sign a line."""
     at_words = F.regexp_extract_all(line, F.lit(rf"(?s)(?=(\S.{{0,{SIGNED_CHARS - 1}}}))\S+\s*"), F.lit(1))
     hashes = F.transform(at_words, lambda s: F.xxhash64(s))
     # half of the shingles, chosen by their own hash, sign a line as well as all do
     half = lambda all_: F.filter(all_, lambda h: h.bitwiseAND(F.lit(1)) == 0)
-    chosen = _let(hashes, lambda all_: _let(half(all_), lambda some: F.when(F.size(some) >= 4, some).otherwise(all_)))
-    turns = [F.xxhash64(F.lit(i)) for i in range(BANDS * ROWS)]
-    least = lambda signs, turn: F.array_min(F.transform(signs, lambda h: h.bitwiseXOR(turn)))
-    key = lambda signs, b: F.xxhash64(F.lit(b), *[least(signs, t) for t in turns[b * ROWS : (b + 1) * ROWS]])
-    return _let(chosen, lambda signs: F.array(*[key(signs, b) for b in range(BANDS)]))
+    return _let(hashes, lambda all_: _let(half(all_), lambda some: F.when(F.size(some) >= 4, some).otherwise(all_)))
+
+
+def _different(lines: DataFrame) -> DataFrame:
+    """``id, at, bands, n`` of every different line: its first place, its MinHash keys and how often it occurs.
+
+    Equal lines and the minimums over a line's shingles come from one aggregation
+    of numbers, which also takes in lines of any length piece by piece.
+    """
+    place = F.col("id").cast("decimal(20,0)") * F.lit(1 << 32) + F.col("at")
+    signed = lines.select(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"), place.alias("place"), _signs(F.col("line")).alias("signs"))
+    each = signed.select("a", "b", "place", F.posexplode("signs").alias("nth", "sign"))
+    once = lambda value: F.when(F.col("nth") == 0, value)
+    least = [F.min(F.col("sign").bitwiseXOR(F.xxhash64(F.lit(i)))).alias(f"least {i}") for i in range(BANDS * ROWS)]
+    found = each.groupBy("a", "b").agg(F.min(once(F.col("place"))).alias("place"), F.count(once(F.lit(1))).alias("n"), *least)
+    at = F.pmod("place", F.lit(1 << 32).cast("decimal(38,0)"))
+    bands = [F.xxhash64(F.lit(b), *[f"least {i}" for i in range(b * ROWS, (b + 1) * ROWS)]) for b in range(BANDS)]
+    id_ = ((F.col("place") - at) / F.lit(1 << 32)).cast("bigint")
+    return found.select(id_.alias("id"), at.cast("int").alias("at"), F.array(*bands).alias("bands"), "n")
 
 
 def _shingles(line: Column) -> Column:
@@ -74,7 +88,7 @@ def drop_repeated_lines(docs: DataFrame, id_: str = "doc_id", text: str = "text"
     union; groups follow such links. The first line is the one in the document
     with the smallest id, and there the topmost. Empty lines and those of white
     space stay where they are. Null and empty texts stay as they are, and a text
-    may end up empty. ``id_`` must tell the rows apart. Texts of rows with a null
+    may end up empty. ``id_`` must be a long and tell the rows apart. Texts of rows with a null
     id are left as they are.
 
     Of two lines at the threshold a band finds half, so all five miss 3 % of such
@@ -83,9 +97,7 @@ def drop_repeated_lines(docs: DataFrame, id_: str = "doc_id", text: str = "text"
     texts = docs.where(F.col(id_).isNotNull()).select(F.col(id_).alias("id"), F.col(text).alias("text"))
     lines = texts.select("id", F.posexplode(_lines(F.col("text"))).alias("at", "line"))
     filled = lines.where(F.col("line").rlike(r"\S"))
-    signed = filled.select("id", "at", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"), _band_keys(F.col("line")).alias("bands"))
-    first = F.min(F.struct("id", "at", "bands")).alias("first")
-    different = materialize(signed.groupBy("a", "b").agg(first, F.count("*").alias("n")).select("first.*", "n"))
+    different = materialize(_different(filled))
 
     removed = _later_alike(different, filled, percent)
     kept = different.select("id", "at").join(removed, ["id", "at"], "left_anti").groupBy("id").agg(F.collect_list("at").alias("kept"))
