@@ -1,7 +1,7 @@
 """Near-duplicate lines across all documents, by MinHash over character shingles.
 
 Equal lines are counted first. Each different line gets MinHash band keys from
-the shingles that begin at its words. Lines that meet in a band are compared
+the shingles at all of its characters. Lines that meet in a band are compared
 with the band's most frequent line on all their character shingles. Confirmed
 links are followed to components, and the first line of each component stays.
 """
@@ -15,13 +15,16 @@ from chartfold.operators.graph import components_of_edges
 from chartfold.operators.storage import materialize
 
 #: Bands and the minimums that make up each key.
-BANDS = 5
+BANDS = 8
 ROWS = 3
 
-#: Characters of a shingle in signatures and in comparisons.
+#: Characters of a shingle in signatures and in comparisons. Long lines of one language share many short shingles.
 SIGNED_CHARS = 8
 COMPARED_CHARS = 5
 
+#: Shingles from which on a sample of them signs a line.
+SIGNED = 64
+
 #: Rows of two longs up to which a table is sent to all tasks; larger ones are joined by a shuffle.
 SENT_ROWS = 1_000_000
 
@@ -35,23 +38,35 @@ def _let(value: Column, then) -> Column:
     return F.get(F.transform(F.array(value), then), F.lit(0))
 
 
-def _band_keys(line: Column) -> Column:
-    """MinHash keys of a line, one per band."""
-    at_words = F.regexp_extract_all(line, F.lit(rf"(?s)(?=(\S.{{0,{SIGNED_CHARS - 1}}}))\S+\s*"), F.lit(1))
-    hashes = F.transform(at_words, lambda s: F.xxhash64(s))
-    # half of the shingles, chosen by their own hash, sign a line as well as all do
-    half = lambda all_: F.filter(all_, lambda h: h.bitwiseAND(F.lit(1)) == 0)
-    chosen = _let(hashes, lambda all_: _let(half(all_), lambda some: F.when(F.size(some) >= 4, some).otherwise(all_)))
+def _band_keys(line: Column, percent: int) -> Column:
+    """MinHash keys of a line, ``BANDS`` for each of its sampling rates.
+
+    Of the shingles of a longer line only those whose hash ends in zero bits are
+    signed. The number of bits follows the number of shingles, and a line near
+    the next lower rate is signed at both. Lines whose sets are so different in
+    size that they share no rate are not alike.
+    """
     turns = [F.xxhash64(F.lit(i)) for i in range(BANDS * ROWS)]
     least = lambda signs, turn: F.array_min(F.transform(signs, lambda h: h.bitwiseXOR(turn)))
-    key = lambda signs, b: F.xxhash64(F.lit(b), *[least(signs, t) for t in turns[b * ROWS : (b + 1) * ROWS]])
-    return _let(chosen, lambda signs: F.array(*[key(signs, b) for b in range(BANDS)]))
+    key = lambda signs, mask, b: F.xxhash64(F.lit(b), mask, *[least(signs, t) for t in turns[b * ROWS : (b + 1) * ROWS]])
+    # 0 below SIGNED shingles, 3 below 4 * SIGNED, 15 below 16 * SIGNED, and so on
+    mask = lambda n: F.pow(4, F.greatest(F.lit(0), F.floor(F.log2(n / SIGNED) / 2) + 1)).cast("bigint") - 1
+    signs = lambda all_, m: F.filter(all_, lambda h: h.bitwiseAND(m) == 0)
+    keys = lambda all_, m: _let(signs(all_, m), lambda some: F.array(*[key(some, m, b) for b in range(BANDS)]))
+    masks = lambda n: F.array_distinct(F.array(mask(n), mask(n * percent / 100)))
+    hashes = F.array_distinct(F.transform(_every_shingle(line, SIGNED_CHARS), lambda s: F.xxhash64(s)))
+    return _let(hashes, lambda all_: F.flatten(F.transform(masks(F.size(all_)), lambda m: keys(all_, m))))
+
+
+def _every_shingle(line: Column, chars: int) -> Column:
+    """The character shingles from all positions; a shorter line is one."""
+    every = F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{chars}}}))"), F.lit(1))
+    return F.when(F.char_length(line) < chars, F.array(line)).otherwise(every)
 
 
 def _shingles(line: Column) -> Column:
-    """All distinct character shingles; a shorter line is one."""
-    every = F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{COMPARED_CHARS}}}))"), F.lit(1))
-    return F.when(F.char_length(line) < COMPARED_CHARS, F.array(line)).otherwise(F.array_distinct(every))
+    """All distinct character shingles."""
+    return F.array_distinct(_every_shingle(line, COMPARED_CHARS))
 
 
 def _alike(one: Column, other: Column, percent: int) -> Column:
@@ -77,13 +92,14 @@ def drop_repeated_lines(docs: DataFrame, id_: str = "doc_id", text: str = "text"
     may end up empty. ``id_`` must tell the rows apart. Texts of rows with a null
     id are left as they are.
 
-    Of two lines at the threshold a band finds half, so all five miss 3 % of such
-    pairs; of pairs that share nine tenths they miss 0.1 %.
+    Signatures can miss a pair: about one in twenty at the threshold, where
+    single characters all over the line differ, and far fewer of more similar
+    ones.
     """
     texts = docs.where(F.col(id_).isNotNull()).select(F.col(id_).alias("id"), F.col(text).alias("text"))
     lines = texts.select("id", F.posexplode(_lines(F.col("text"))).alias("at", "line"))
     filled = lines.where(F.col("line").rlike(r"\S"))
-    signed = filled.select("id", "at", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"), _band_keys(F.col("line")).alias("bands"))
+    signed = filled.select("id", "at", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"), _band_keys(F.col("line"), percent).alias("bands"))
     first = F.min(F.struct("id", "at", "bands")).alias("first")
     different = materialize(signed.groupBy("a", "b").agg(first, F.count("*").alias("n")).select("first.*", "n"))
 
