@@ -1,9 +1,10 @@
 """Near-duplicate lines across all documents, by MinHash over character shingles.
 
 Equal lines are counted first. Each different line gets MinHash band keys from
-the shingles at all of its characters. Lines that meet in a band are compared
-with the band's most frequent line on all their character shingles. Confirmed
-links are followed to components, and the first line of each component stays.
+the shingles at all of its characters. Lines that meet in a band are compared on
+all their character shingles, first with the band's most frequent line and then,
+where that does not connect them, with each other. Confirmed links are followed
+to components, and the first line of each component stays.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartfold.llm.set_join import unconnected_pairs
 from chartfold.operators.graph import components_of_edges
 from chartfold.operators.storage import materialize
 
@@ -25,6 +27,9 @@ COMPARED_CHARS = 5
 #: Shingles from which on a sample of them signs a line.
 SIGNED = 64
 
+#: Lines of a band up to which all its pairs are compared; in larger ones, those that share rare shingles.
+PAIRED = 64
+
 #: Rows of two longs up to which a table is sent to all tasks; larger ones are joined by a shuffle.
 SENT_ROWS = 1_000_000
 
@@ -118,18 +123,47 @@ def drop_repeated_lines(docs: DataFrame, id_: str = "doc_id", text: str = "text"
 
 
 def _later_alike(different: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
-    """``id, at`` of the lines that an earlier one of their component stands for."""
-    banded = different.select("id", "at", "n", F.explode("bands").alias("band"))
-    shared = materialize(banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1").select("band"))
+    """``id, at`` of the lines that an earlier one of their component stands for.
+
+    Comparing each line with the most frequent one of its bands links most of
+    what is alike. Then the lines of a band that are still in different
+    components are compared with each other.
+    """
+    banded = different.select(F.struct("id", "at").alias("line"), "n", F.explode("bands").alias("band"))
+    shared = materialize(banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1"))
     met = materialize(banded.join(_sent_if_small(shared), "band"))
-    most = F.max(F.struct("n", (-F.col("id")).alias("id"), (-F.col("at")).alias("at"))).alias("most")
-    heads = met.groupBy("band").agg(most).select("band", (-F.col("most.id")).alias("head_id"), (-F.col("most.at")).alias("head_at"))
-    pairs = met.join(heads, "band").where("id != head_id or at != head_at").select("id", "at", "head_id", "head_at").distinct()
-    pairs = materialize(pairs)
-
-    named = pairs.select("id", "at").union(pairs.select("head_id", "head_at")).distinct()
-    texts = materialize(lines.join(_sent_if_small(materialize(named)), ["id", "at"]).select("id", "at", "line"))
-    both = pairs.join(texts, ["id", "at"]).join(texts.toDF("head_id", "head_at", "head"), ["head_id", "head_at"])
-    alike = both.where(_alike(F.col("line"), F.col("head"), percent))
-    links = alike.select(F.struct("id", "at").alias("src"), F.struct(F.col("head_id").alias("id"), F.col("head_at").alias("at")).alias("dst"))
+    most = F.max(F.struct("n", (-F.col("line.id")).alias("id"), (-F.col("line.at")).alias("at"))).alias("most")
+    head = F.struct((-F.col("most.id")).alias("id"), (-F.col("most.at")).alias("at")).alias("head")
+    rows = met.join(met.groupBy("band").agg(most).select("band", head), "band")
+    links = _alike_pairs(rows.where("line != head").select(F.col("line").alias("src"), F.col("head").alias("dst")), lines, percent)
+
+    found = components_of_edges(links).select(F.col("id").alias("line"), "component")
+    rows = rows.where("members > 2").join(found, "line", "left").withColumn("component", F.coalesce("component", "line"))
+    rows = materialize(rows.select("band", "members", "line", "head", "component"))
+    mixed = rows.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
+    rows = materialize(rows.join(mixed.select("band"), "band", "left_semi"))
+    small = rows.where((F.col("members") <= PAIRED) & (F.col("line") != F.col("head")))
+    other = small.select("band", F.col("line").alias("dst"), F.col("component").alias("other"))
+    pairs = small.join(other, "band").where("line > dst and component != other").select(F.col("line").alias("src"), "dst")
+    large = rows.where(F.col("members") > PAIRED).select("line", "component").distinct()
+    if not large.isEmpty():
+        texts = _texts_of(large.select("line.*"), lines)
+        hashes = F.transform(_shingles(F.col("text")), lambda s: F.xxhash64(s))
+        sets = large.join(texts, "line").select(F.col("line").alias("id"), "component", hashes.alias("elements"))
+        pairs = pairs.unionByName(unconnected_pairs(sets, percent))
+    links = links.unionByName(_alike_pairs(pairs, lines, percent))
     return components_of_edges(links).where("id != component").select("id.*")
+
+
+def _texts_of(named: DataFrame, lines: DataFrame) -> DataFrame:
+    """``line, text`` of the lines that ``named`` gives by ``id, at``."""
+    found = lines.join(_sent_if_small(materialize(named.distinct())), ["id", "at"])
+    return materialize(found.select(F.struct("id", "at").alias("line"), F.col("line").alias("text")))
+
+
+def _alike_pairs(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs ``src, dst`` whose texts are alike."""
+    pairs = materialize(pairs.distinct())
+    texts = _texts_of(pairs.select("src.*").union(pairs.select("dst.*")), lines)
+    both = pairs.join(texts.toDF("src", "one"), "src").join(texts.toDF("dst", "other"), "dst")
+    return materialize(both.where(_alike(F.col("one"), F.col("other"), percent)).select("src", "dst"))
