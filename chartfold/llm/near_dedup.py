@@ -13,11 +13,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartfold.llm.set_join import unconnected_pairs
 from chartfold.llm.texts import RangeHashes, map_texts, mix
 from chartfold.operators.graph import components_of_edges
 from chartfold.operators.storage import materialize
 
-#: Members of a table bucket with which the others are compared; a bucket of no more has all its pairs compared.
+#: Members of a table bucket with which the others are compared first; a bucket of no more has all its pairs compared.
 HEADS = 16
 
 
@@ -127,24 +128,34 @@ def _links(buckets: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
     All pairs of a small bucket are compared. In a larger one every member is
     compared with the heaviest one and with one drawn at random per bucket; a
     member left without a link is then compared with all heavy ones. What few
-    edits part from a group's common text is heavy, and every other member that
-    has links has one to such a text, or to what it meets in its other buckets.
+    edits part from a group's common text is heavy, so this connects most of a
+    group. Members of a large bucket that is still in several components are
+    joined by their rarest shingles, which finds every link that is left.
     """
-    named = buckets.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id")
-    texts = materialize(texts.join(named, "id", "left_semi"))
     heaviest = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight"), "id"))
     heads = materialize(buckets.withColumn("place", heaviest).where(F.col("place") <= HEADS).select("bucket", F.col("id").alias("dst"), "place"))
     drawn = F.min(F.struct(F.xxhash64("id", "bucket"), "id"))["id"]
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n"), drawn.alias("drawn")).where("n > 1")
     rows = materialize(buckets.select("bucket", F.col("id").alias("src")).join(sizes, "bucket"))
     large = rows.where(F.col("n") > HEADS)
+    texts = materialize(texts.join(rows.select(F.col("src").alias("id")), "id", "left_semi"))
 
     pairs = rows.where(F.col("n") <= HEADS).select("bucket", "src").join(heads, "bucket").select("src", "dst")
     pairs = pairs.unionByName(large.join(heads.where("place = 1"), "bucket").select("src", "dst"))
     pairs = pairs.unionByName(large.select("src", F.col("drawn").alias("dst")))
     first = materialize(_confirmed(pairs, texts, size, percent))
     left = large.join(first.select(F.explode(F.array("src", "dst")).alias("src")), "src", "left_anti")
-    return first.unionByName(_confirmed(left.join(heads, "bucket").select("src", "dst"), texts, size, percent))
+    links = materialize(first.unionByName(_confirmed(left.join(heads, "bucket").select("src", "dst"), texts, size, percent)))
+    if large.isEmpty():
+        return links
+
+    found = components_of_edges(links).withColumnRenamed("id", "src")
+    large = materialize(large.join(found, "src", "left").select("bucket", "src", F.coalesce("component", "src").alias("component")))
+    mixed = large.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
+    rows = large.join(mixed, "bucket", "left_semi").select(F.col("src").alias("id"), "component").distinct()
+    start = lambda: lambda values: [[shingles(v, size).view(np.int64) for v in values]]
+    sets = map_texts(rows.join(texts, "id"), "text", start, {"elements": "array<bigint>"}, ["id", "component"])
+    return links.unionByName(_confirmed(unconnected_pairs(sets, percent), texts, size, percent))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
