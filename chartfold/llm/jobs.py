@@ -7,11 +7,13 @@ whole table, every text from its first to its last byte.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartfold.llm import bpe, decontamination, html_text, license_scan, line_dedup, near_dedup, quality, repeated_spans, sharding, topk
+from chartfold.llm import alignment, bpe, decontamination, html_text, license_scan, line_dedup, near_dedup, periodic_runs, quality, repeated_spans, sharding, topk, wavelet
+from chartfold.operators.storage import ensure_checkpoint_dir
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -112,3 +114,46 @@ def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
 def first_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with only the first of like lines in the corpus, and how many lines it had and kept."""
     return line_dedup.drop_repeated_lines(_read(spark, folder, "documents")).select("doc_id", "n_lines", "n_kept", "text")
+
+
+#: Put after every document in the token files.
+END_ID = 1
+
+
+def stored_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to searchable files, read these back, and return where each document lies."""
+    path = f"{ensure_checkpoint_dir(spark)}/tokens-{uuid.uuid4().hex}"
+    tokenizer = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    wavelet.write_tokens(_read(spark, folder, "documents"), path, tokenizer, END_ID)
+    size = (F.octet_length("ids") / 4).cast("bigint")
+    return wavelet.read_tokens(spark, path).select("doc_id", "start", size.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def periodic_passages(docs: DataFrame) -> DataFrame:
+    """Per document: its periodic runs, the one that repeats most often, and digests of all runs and of the text without them."""
+    found = periodic_runs.find_runs(docs, keep=["doc_id"])
+    # Compared as whole numbers: a repeats more often than b if a.length / a.period > b.length / b.period.
+    more = lambda a, b: a["length"] * b["period"] > b["length"] * a["period"]
+    most = F.reduce("runs", F.get("runs", 0), lambda best, run: F.when(more(run, best), run).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", *[r[c].cast("string") for c in ("start", "length", "period")]), F.lit("\n")))
+    return found.withColumn("most", most).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "most.start",
+        "most.length",
+        "most.period",
+        F.expr("most.length * 1000 div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer correspond in every document, weighed by the whole corpus."""
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    files = [os.path.join(tokenizers, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = alignment.align_tokens(_read(spark, folder, "documents"), *files, keep=["doc_id"])
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("alignment").cast("binary"), 256)).otherwise("")
+    return aligned.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", F.col("weight").alias("count_sum"), digest.alias("groups_sha256")
+    )

@@ -20,6 +20,9 @@ ARROW = {
     "array<int>": pa.list_(pa.int32()),
     "array<bigint>": pa.list_(pa.int64()),
     "array<string>": pa.list_(pa.string()),
+    "array<struct<start:bigint,length:bigint,period:bigint>>": pa.list_(
+        pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())])
+    ),
 }
 
 #: Bytes of text handled at a time, so that memory does not depend on the size of a batch.
