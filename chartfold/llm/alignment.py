@@ -15,7 +15,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +41,9 @@ _BYTE_WORDS = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]
 #: A text's words for a piece model: no piece but runs of spaces goes on over a space, and none over a newline.
 _PIECE_WORDS = re.compile(r"\n[^ \n]*| *[^ \n]+| +")
 
+#: Links of one group beyond which its repeated ids are counted instead of listed.
+LARGE_GROUP = 1000
+
 _LISTS = ["a_ids", "b_ids", "a_sizes", "b_sizes"]
 
 
@@ -66,9 +68,10 @@ def _piece_tokens(name: str) -> pa.Array:
     return pa.array([bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)], pa.binary())
 
 
-def _lists(ids: list[list[int]]) -> pa.ListArray:
-    ends = np.cumsum([0, *map(len, ids)])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.fromiter(chain.from_iterable(ids), np.int32)))
+def _lists(ids: list[bytes]) -> pa.ListArray:
+    """Lists of ids from their bytes, four for each."""
+    ends = np.cumsum([0, *map(len, ids)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
 
 
 def _joined(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
@@ -77,33 +80,50 @@ def _joined(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
 
 
 def _ends(ids: pa.ListArray, tokens: pa.Array, side: str) -> pa.Table:
-    """Document, end within it and row of every token."""
+    """Row of every token, and its document and end there as one number."""
     doc, lengths = pc.list_parent_indices(ids), pc.binary_length(tokens.take(ids.flatten()))
     total = pc.cumulative_sum(pc.cast(lengths, pa.int64()))
     before = pa.concat_arrays([pa.array([0], pa.int64()), total]).take(ids.offsets[:-1])
-    return pa.table({"doc": doc, "end": pc.subtract(total, before.take(doc)), side: pa.array(np.arange(len(doc)))})
+    end = pc.add(pc.subtract(total, before.take(doc)), pc.shift_left(doc, 32))
+    return pa.table({"document end": end, side: pa.array(np.arange(len(doc)))})
 
 
 def _group_sizes(a: pa.ListArray, b: pa.ListArray, a_tokens: pa.Array, b_tokens: pa.Array) -> tuple[pa.ListArray, pa.ListArray]:
     """Per document, how many tokens of each side its groups hold."""
-    ends = _ends(a, a_tokens, "a").join(_ends(b, b_tokens, "b"), ["doc", "end"], join_type="inner", use_threads=False).sort_by("a")
-    groups = np.concatenate([[0], np.cumsum(np.bincount(ends["doc"].to_numpy(), minlength=len(a)))])
-    sizes = [pa.array(np.diff(ends[side].to_numpy(), prepend=-1), pa.int32()) for side in ("a", "b")]
-    return tuple(pa.ListArray.from_arrays(pa.array(groups, pa.int32()), x) for x in sizes)
-
-
-def _links(a: pa.ListArray, b: pa.ListArray, a_sizes: pa.ListArray, b_sizes: pa.ListArray) -> pa.Table:
-    """``doc, a, b, times``: the linked ids of every document, and how many links each pair has."""
-    doc_of_group = pc.list_parent_indices(a_sizes).to_numpy()
-    sides = []
-    for name, ids, sizes in (("a", a, a_sizes), ("b", b, b_sizes)):
-        group = pa.array(np.repeat(np.arange(len(doc_of_group)), sizes.flatten().to_numpy()))
-        side = pa.table({"group": group, name: ids.flatten()})
-        sides.append(side.group_by(["group", name], use_threads=False).aggregate([([], "count_all")]).rename_columns(["group", name, f"n_{name}"]))
-    links = sides[0].join(sides[1], "group", join_type="inner", use_threads=False)
-    doc = pa.array(doc_of_group[links["group"].to_numpy()])
-    links = pa.table({"doc": doc, "a": links["a"], "b": links["b"], "times": pc.multiply(links["n_a"], links["n_b"])})
-    return links.group_by(["doc", "a", "b"], use_threads=False).aggregate([("times", "sum")]).rename_columns(["doc", "a", "b", "times"])
+    both = _ends(a, a_tokens, "a").join(_ends(b, b_tokens, "b"), "document end", join_type="inner", use_threads=False)
+    groups = np.bincount(both["document end"].to_numpy() >> 32, minlength=len(a))
+    offsets, sizes = pa.array(np.concatenate([[0], np.cumsum(groups)]), pa.int32()), []
+    for side, ids in (("a", a), ("b", b)):
+        last = np.zeros(len(ids.flatten()), bool)
+        last[both[side].to_numpy()] = True
+        sizes.append(pa.ListArray.from_arrays(offsets, pa.array(np.diff(np.flatnonzero(last), prepend=-1), pa.int32())))
+    return tuple(sizes)
+
+
+def _distinct(ids: np.ndarray, sizes: np.ndarray, large: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids by group, how often each stands there, and the groups' sizes; ids of ``large`` groups stand once."""
+    group = np.repeat(np.arange(len(sizes)), sizes)
+    inside = large[group]
+    met, times = np.unique(group[inside] << 32 | ids[inside], return_counts=True)
+    group = np.concatenate([group[~inside], met >> 32])
+    order = np.argsort(group, kind="stable")
+    ids, times = np.concatenate([ids[~inside], met & 0xFFFFFFFF]), np.concatenate([np.ones(np.count_nonzero(~inside), np.int64), times])
+    return ids[order], times[order], np.bincount(group, minlength=len(sizes))
+
+
+def _links(a: pa.ListArray, b: pa.ListArray, a_sizes: pa.ListArray, b_sizes: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, ids of both sides as one number, and count of the links in every group."""
+    a_ids, b_ids, doc = a.flatten().to_numpy(), b.flatten().to_numpy(), pc.list_parent_indices(a_sizes).to_numpy()
+    a_n, b_n = a_sizes.flatten().to_numpy().astype(np.int64), b_sizes.flatten().to_numpy().astype(np.int64)
+    a_times, b_times = np.ones(len(a_ids), np.int64), np.ones(len(b_ids), np.int64)
+    if (large := a_n * b_n > LARGE_GROUP).any():
+        (a_ids, a_times, a_n), (b_ids, b_times, b_n) = _distinct(a_ids, a_n, large), _distinct(b_ids, b_n, large)
+    group = np.repeat(np.arange(len(doc)), a_n)
+    partners = b_n[group]
+    left = np.repeat(np.arange(len(a_ids)), partners)
+    # Each token of side a meets the group's tokens of side b in turn.
+    right = np.arange(len(left)) - np.repeat(np.cumsum(partners) - partners, partners) + np.repeat((np.cumsum(b_n) - b_n)[group], partners)
+    return doc[group[left]], a_ids[left].astype(np.int64) << 32 | b_ids[right], a_times[left] * b_times[right]
 
 
 def _written(ids: pa.ListArray, sizes: pa.ListArray) -> pa.Array:
@@ -123,12 +143,12 @@ def _encoded(docs: DataFrame, byte_name: str, piece_name: str, keep: list[str])
         for batch in batches:
             for part in slices(batch, CHUNK_BYTES):
                 texts = [f" {t}" if t else "" for t in part.column(len(keep)).to_pylist()]
-                a = [[*chain.from_iterable(map(byte_ids.__getitem__, _BYTE_WORDS.findall(t)))] for t in texts]
-                b = [[*chain.from_iterable(map(piece_ids.__getitem__, _PIECE_WORDS.findall(t)))] for t in texts]
+                a = [b"".join(map(byte_ids.__getitem__, _BYTE_WORDS.findall(t))) for t in texts]
+                b = [b"".join(map(piece_ids.__getitem__, _PIECE_WORDS.findall(t))) for t in texts]
                 whole, lists = pa.array([t.encode() for t in texts], pa.binary()), (_lists(a), _lists(b))
                 same = pc.and_(*[pc.equal(_joined(x, t), whole) for x, t in zip(lists, (byte_tokens, piece_tokens), strict=True)])
                 if not pc.all(same).as_py():
-                    lists = [_lists([ids if ok else [] for ids, ok in zip(x, same.to_pylist(), strict=True)]) for x in (a, b)]
+                    lists = [_lists([ids if ok else b"" for ids, ok in zip(x, same.to_pylist(), strict=True)]) for x in (a, b)]
                 sizes = _group_sizes(*lists, byte_tokens, piece_tokens)
                 columns = [*part.columns[: len(keep)], pa.array(np.full(len(texts), chunk)), *lists, *sizes]
                 yield pa.RecordBatch.from_arrays(columns, [*keep, "chunk of texts", *_LISTS])
@@ -139,16 +159,17 @@ def _encoded(docs: DataFrame, byte_name: str, piece_name: str, keep: list[str])
 
 
 def _chunk_counts(encoded: DataFrame) -> DataFrame:
-    """``chunk, a, b, docs``: in how many documents of its chunk each pair of ids is linked."""
+    """``chunk, pair, docs``: in how many documents of its chunk each pair of ids is linked."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, table in _by_chunk(batches):
-            links = _links(*[table[c].combine_chunks() for c in _LISTS])
-            counts = links.group_by(["a", "b"], use_threads=False).aggregate([([], "count_all")])
-            counts = pa.table({"chunk": pa.array(np.full(len(counts), chunk)), "a": counts["a"], "b": counts["b"], "docs": counts["count_all"]})
+            doc, pair, _ = _links(*[table[c].combine_chunks() for c in _LISTS])
+            links = pa.table({"doc": doc, "pair": pair}).group_by(["doc", "pair"], use_threads=False).aggregate([])
+            counts = links.group_by("pair", use_threads=False).aggregate([([], "count_all")])
+            counts = pa.table({"chunk": np.full(len(counts), chunk), "pair": counts["pair"], "docs": counts["count_all"]})
             yield from counts.to_batches(max_chunksize=100_000)
 
-    return encoded.select("chunk of texts", *_LISTS).mapInArrow(run, "chunk bigint, a int, b int, docs bigint")
+    return encoded.select("chunk of texts", *_LISTS).mapInArrow(run, "chunk bigint, pair bigint, docs bigint")
 
 
 def _by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
@@ -184,23 +205,22 @@ def align_tokens(docs: DataFrame, byte_bpe: str, piece_model: str, keep: list[st
     encoded = materialize(_encoded(docs, share_file(docs.sparkSession, byte_bpe), share_file(docs.sparkSession, piece_model), keep))
 
     partial = materialize(_chunk_counts(encoded))
-    counts = partial.groupBy("a", "b").agg(F.sum("docs").alias("n"))
+    counts = partial.groupBy("pair").agg(F.sum("docs").alias("n"))
     # An id has at most as many partners as the other vocabulary has entries.
-    counts = counts.withColumn("best", F.col("n") == F.max("n").over(Window.partitionBy("a")))
-    known = partial.select("chunk", "a", "b").join(counts, ["a", "b"]).select("chunk", "a", "b", "n", "best")
+    counts = counts.withColumn("best", F.col("n") == F.max("n").over(Window.partitionBy(F.shiftright("pair", 32))))
+    known = partial.select("chunk", "pair").join(counts, "pair").select("chunk", "pair", "n", "best")
 
     def weigh(rows: pa.Table, pairs: pa.Table) -> pa.Table:
         lists = [rows[c].combine_chunks() for c in _LISTS]
         a, b, a_sizes, b_sizes = lists
-        # A chunk read in two parts was counted in two parts.
-        pairs = pairs.group_by(["a", "b"], use_threads=False).aggregate([("n", "max"), ("best", "max")]).rename_columns(["a", "b", "n", "best"])
-        links = _links(*lists).join(pairs, ["a", "b"], join_type="inner", use_threads=False)
-        at, times = links["doc"].to_numpy(), links["times"].to_numpy()
-        total = lambda values: pa.array(_sums(at, values, len(rows)))
+        doc, pair, times = _links(*lists)
+        pairs = pairs.sort_by("pair")
+        at = np.searchsorted(pairs["pair"].to_numpy(), pair)
+        total = lambda values: pa.array(_sums(doc, values, len(rows)))
         groups = pc.binary_join_element_wise(_written(a, a_sizes), _written(b, b_sizes), "|")
         values = {
             "n_a": pc.list_value_length(a), "n_b": pc.list_value_length(b), "n_groups": pc.list_value_length(a_sizes),
-            "n_links": total(times), "n_best": total(times * links["best"].to_numpy()), "weight": total(times * links["n"].to_numpy()),
+            "n_links": total(times), "n_best": total(times * pairs["best"].to_numpy()[at]), "weight": total(times * pairs["n"].to_numpy()[at]),
             "alignment": pc.binary_join(pa.ListArray.from_arrays(a_sizes.offsets, groups), ";"),
         }
         return pa.table({c: rows[c] for c in keep} | {c: pc.cast(v, pa.int64()) if c != "alignment" else v for c, v in values.items()})

@@ -14,7 +14,6 @@ file and reads it back; a row of a file is one matrix.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +51,7 @@ class WaveletMatrix:
     def planes(ids: np.ndarray) -> list[dict]:
         """The stored form of ``ids``: per binary digit its bits and the ones before every ``SPAN``-th bit."""
         digits = max(1, int(ids.max(initial=0)).bit_length())
-        out = []
+        ids, out = ids.astype(np.uint16 if digits <= 16 else np.uint32), []
         for digit in reversed(range(digits)):
             ones = (ids >> digit & 1).astype(bool)
             bits = np.zeros(-(-(len(ids) + 1) // SPAN) * SPAN // 8, np.uint8)
@@ -90,13 +89,14 @@ class WaveletMatrix:
 
     def tokens(self) -> np.ndarray:
         """The whole sequence."""
-        ids = np.zeros(self.n, np.uint32)
+        kind = np.uint16 if len(self.zeros) <= 16 else np.uint32
+        ids = np.zeros(self.n, kind)
         for digit, level in enumerate(reversed(range(len(self.zeros)))):
             ones, dealt = self._bits(level), ids
-            ids = np.empty(self.n, np.uint32)
+            ids = np.empty(self.n, kind)
             ids[~ones] = dealt[: self.zeros[level]]
-            ids[ones] = dealt[self.zeros[level] :] | np.uint32(1 << digit)
-        return ids
+            ids[ones] = dealt[self.zeros[level] :] | kind(1 << digit)
+        return ids.astype(np.uint32)
 
     def access(self, places: np.ndarray) -> np.ndarray:
         """The tokens at some places."""
@@ -136,13 +136,13 @@ class WaveletMatrix:
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int | None = None, block_tokens: int = BLOCK_TOKENS) -> None:
     """Encode ``docs`` (``doc_id, text``) and write the ids to the new folder ``path`` in ascending order of ``doc_id``.
 
-    ``tokenizer`` is the path of a tokenizer's JSON file; ``end_id`` is put after
+    ``tokenizer`` is the path of the JSON file of a tokenizer that drops white space; ``end_id`` is put after
     every document. Null texts count as empty. Rows without an id come
     first; equal ids stay apart, in the order of a hash of their texts. Other
     columns are not stored. Without rows the folder holds no matrix.
     """
     key = docs.schema["doc_id"].dataType.simpleString()
-    ending = [] if end_id is None else [end_id]
+    ending = b"" if end_id is None else end_id.to_bytes(4, "little")
     name = share_file(docs.sparkSession, tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +150,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int | None
         first = TaskContext.get().partitionId() << 33
 
         def block(number: int) -> pa.RecordBatch:
-            sizes, ids = [len(x) for x in texts], np.fromiter(chain.from_iterable(texts), np.uint32)
+            sizes, ids = [len(x) // 4 for x in texts], np.frombuffer(b"".join(texts), "<u4")
             return pa.RecordBatch.from_pydict({
                 "block": pa.array([first + number]),
                 "n_tokens": pa.array([len(ids)], pa.int64()),
@@ -162,11 +162,13 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int | None
         keys, texts, held, number = [], [], 0, 0
         for batch in batches:
             for at, text in enumerate(batch.column(1)):
-                # A newline parts words as a space does; both vanish in the encoding.
-                words = (text.as_py() or "").replace("\n", " ").split(" ")
-                texts.append([*chain.from_iterable(map(known.__getitem__, words)), *ending])
+                # The tokenizer drops white space, so a newline parts words as a space does.
+                text = text.as_py() or ""
+                text = text.lower() if known.lower and text.isascii() else text
+                words = text.replace("\n", " ").split(" ")
+                texts.append(b"".join(map(known.__getitem__, words)) + ending)
                 keys.append(batch.column(0).slice(at, 1))
-                held += len(texts[-1])
+                held += len(texts[-1]) // 4
                 if held >= block_tokens:
                     yield block(number)
                     keys, texts, held, number = [], [], 0, number + 1

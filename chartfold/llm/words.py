@@ -8,6 +8,8 @@ a word met before needs no second encoding.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -16,22 +18,37 @@ from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-#: Words remembered per process; the store starts anew when it is full.
-REMEMBERED = 500_000
+#: Words remembered per process (about 200 MB); the store starts anew when it is full.
+REMEMBERED = 1_000_000
 
 #: Characters beyond which a word is not remembered.
 LONG_WORD = 100
 
+#: Words that reach the model unchanged, but for the space before them.
+_LETTERS = re.compile(" ?[A-Za-z]+")
+
+#: Marks that are never in one token with an ASCII letter or digit before them.
+MARKS = frozenset(".,;:!?")
+
 
 class WordIds(dict):
-    """Word -> token ids, filled by ``encode`` as words are asked for."""
+    """Word -> the bytes of its token ids, four for each, found when a word is first asked for.
 
-    def __init__(self, encode: Callable[[str], list[int]]):
-        super().__init__()
-        self._encode = encode
+    ``encode`` gives the ids of a word. With ``lower`` it does not tell capital
+    letters from small ones.
+    """
 
-    def __missing__(self, word: str) -> list[int]:
-        ids = self._encode(word)
+    def __init__(self, encode: Callable[[str], list[int]], lower: bool = False):
+        super().__init__()
+        self._encode, self.lower = encode, lower
+
+    def __missing__(self, word: str) -> bytes:
+        # Capitals and closing marks cost little to set apart, so only what is left is remembered.
+        if self.lower and word.isascii() and word != (small := word.lower()):
+            return self[small]
+        if word[-1:] in MARKS and word[-2:-1].isascii() and word[-2:-1].isalnum():
+            return self[word[:-1]] + self[word[-1]]
+        ids = array("I", self._encode(word)).tobytes()
         if len(word) <= LONG_WORD:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -54,21 +71,28 @@ def json_word_ids(name: str, plain: bool = False) -> WordIds:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
     tokenizer = Tokenizer.from_file(SparkFiles.get(name))
     tokenizer.encode_special_tokens = plain
-    return WordIds(lambda word: tokenizer.encode(word, add_special_tokens=False).ids)
+    lower, model = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A") == "a", tokenizer.model
+
+    def encode(word: str) -> list[int]:
+        if _LETTERS.fullmatch(word):  # the model alone takes a third of the time
+            return [token.id for token in model.tokenize(word.replace(" ", "Ġ"))]
+        return tokenizer.encode(word, add_special_tokens=False).ids
+
+    return WordIds(encode, lower)
 
 
 @lru_cache(maxsize=4)
 def piece_word_ids(name: str) -> WordIds:
     """Ids by a ``sentencepiece`` model, one store per Python worker.
 
-    A word comes with the space or newline before it. The model puts a space
-    before whatever it is given, so that one takes the place of the word's own.
+    The model puts a space before whatever it is given. That one takes the place
+    of the space that a word brings; for a word without, a newline parts the two.
     """
     model = SentencePieceProcessor(model_file=SparkFiles.get(name))
 
     def encode(word: str) -> list[int]:
         if word == " ":
             return [model.piece_to_id("▁")]
-        return model.encode(word[1:], num_threads=1) if word[0] == " " else model.encode(word, num_threads=1)[1:]
+        return model.encode(word[1:], num_threads=1) if word[0] == " " else model.encode(f"\n{word}", num_threads=1)[2:]
 
     return WordIds(encode)
