@@ -30,7 +30,10 @@ from chartfold.llm.words import json_word_ids, piece_word_ids, share_file
 from chartfold.operators.storage import materialize
 
 #: Bytes of text per chunk; a longer document is a chunk of its own.
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 2_000_000
+
+#: Words remembered per process for each tokenizer.
+REMEMBERED = 300_000
 
 #: Characters that a tokenizer's patterns take for white space.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -38,6 +41,9 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A text's words for byte-level BPE: a word takes one space before it, other white space stands alone.
 _BYTE_WORDS = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
+#: The same for texts of ASCII characters alone.
+_ASCII_WORDS = re.compile(r" ?\S+|\s+(?!\S)|\s+", re.ASCII)
+
 #: A text's words for a piece model: no piece but runs of spaces goes on over a space, and none over a newline.
 _PIECE_WORDS = re.compile(r"\n[^ \n]*| *[^ \n]+| +")
 
@@ -137,13 +143,13 @@ def _encoded(docs: DataFrame, byte_name: str, piece_name: str, keep: list[str])
     types = {f.name: f.dataType.simpleString() for f in docs.schema.fields}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        byte_ids, piece_ids = json_word_ids(byte_name, plain=True), piece_word_ids(piece_name)
+        byte_ids, piece_ids = json_word_ids(byte_name, plain=True, limit=REMEMBERED), piece_word_ids(piece_name, REMEMBERED)
         byte_tokens, piece_tokens = _byte_tokens(byte_name), _piece_tokens(piece_name)
         chunk = TaskContext.get().partitionId() << 33
         for batch in batches:
             for part in slices(batch, CHUNK_BYTES):
                 texts = [f" {t}" if t else "" for t in part.column(len(keep)).to_pylist()]
-                a = [b"".join(map(byte_ids.__getitem__, _BYTE_WORDS.findall(t))) for t in texts]
+                a = [b"".join(map(byte_ids.__getitem__, (_ASCII_WORDS if t.isascii() else _BYTE_WORDS).findall(t))) for t in texts]
                 b = [b"".join(map(piece_ids.__getitem__, _PIECE_WORDS.findall(t))) for t in texts]
                 whole, lists = pa.array([t.encode() for t in texts], pa.binary()), (_lists(a), _lists(b))
                 same = pc.and_(*[pc.equal(_joined(x, t), whole) for x, t in zip(lists, (byte_tokens, piece_tokens), strict=True)])

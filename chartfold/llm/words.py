@@ -38,9 +38,9 @@ class WordIds(dict):
     letters from small ones.
     """
 
-    def __init__(self, encode: Callable[[str], list[int]], lower: bool = False):
+    def __init__(self, encode: Callable[[str], list[int]], lower: bool = False, limit: int = REMEMBERED):
         super().__init__()
-        self._encode, self.lower = encode, lower
+        self._encode, self.lower, self._limit = encode, lower, limit
 
     def __missing__(self, word: str) -> bytes:
         # Capitals and closing marks cost little to set apart, so only what is left is remembered.
@@ -50,7 +50,7 @@ class WordIds(dict):
             return self[word[:-1]] + self[word[-1]]
         ids = array("I", self._encode(word)).tobytes()
         if len(word) <= LONG_WORD:
-            if len(self) >= REMEMBERED:
+            if len(self) >= self._limit:
                 self.clear()
             self[word] = ids
         return ids
@@ -63,7 +63,7 @@ def share_file(spark: SparkSession, path: str) -> str:
 
 
 @lru_cache(maxsize=4)
-def json_word_ids(name: str, plain: bool = False) -> WordIds:
+def json_word_ids(name: str, plain: bool = False, limit: int = REMEMBERED) -> WordIds:
     """Ids by a JSON file of the ``tokenizers`` library, one store per Python worker.
 
     With ``plain``, special tokens that stand in a text are ordinary text.
@@ -78,11 +78,11 @@ def json_word_ids(name: str, plain: bool = False) -> WordIds:
             return [token.id for token in model.tokenize(word.replace(" ", "Ġ"))]
         return tokenizer.encode(word, add_special_tokens=False).ids
 
-    return WordIds(encode, lower)
+    return WordIds(encode, lower, limit)
 
 
 @lru_cache(maxsize=4)
-def piece_word_ids(name: str) -> WordIds:
+def piece_word_ids(name: str, limit: int = REMEMBERED) -> WordIds:
     """Ids by a ``sentencepiece`` model, one store per Python worker.
 
     The model puts a space before whatever it is given. That one takes the place
@@ -95,4 +95,4 @@ def piece_word_ids(name: str) -> WordIds:
             return [model.piece_to_id("▁")]
         return model.encode(word[1:], num_threads=1) if word[0] == " " else model.encode(f"\n{word}", num_threads=1)[2:]
 
-    return WordIds(encode)
+    return WordIds(encode, limit=limit)
