@@ -23,6 +23,7 @@ from chartfold.plans import quality as Q
 from chartfold.plans import resources as R
 from chartfold.plans import similarity as SIM
 from chartfold.plans import sketches as SK
+from chartfold.plans.sizes import document_sizes
 from chartfold.sources import lines as L
 from chartfold.sources.tables import ResourceTables
 from chartfold.streaming import delta as ST
@@ -55,6 +56,11 @@ def flatten_documents(spark: SparkSession, base: str) -> DataFrame:
     return D.flatten_documents(_parts(spark, base))
 
 
+def document_sizes_bytes(spark: SparkSession, base: str) -> DataFrame:
+    """Length in bytes of each document as JSON, to find those too large for the search index."""
+    return document_sizes(_parts(spark, base))
+
+
 # --- projections and enrichment joins ------------------------------------------------------
 
 
