@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 
 from chartfold.operators.graph import connected_components, follow_pointers
 from chartfold.plans import analytics as A
+from chartfold.plans import changes as C
 from chartfold.plans import documents as D
 from chartfold.plans import export as X
 from chartfold.plans import fields as FL
+from chartfold.plans import history
+from chartfold.plans import parts as PT
+from chartfold.plans import persons
 from chartfold.plans import quality as Q
 from chartfold.plans import resources as R
 from chartfold.plans import similarity as SIM
@@ -61,6 +65,41 @@ def document_sizes_bytes(spark: SparkSession, base: str) -> DataFrame:
     return document_sizes(_parts(spark, base))
 
 
+def impression_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Consultations with the observations and family histories that they investigated, as JSON."""
+    return PT.impression_documents(_parts(spark, base))
+
+
+def patient_care_team(spark: SparkSession, base: str) -> DataFrame:
+    """Patients with their general practitioners' directory rows and their managing organization."""
+    return PT.patient_care_team(_parts(spark, base))
+
+
+def patient_biospecimens(spark: SparkSession, base: str) -> DataFrame:
+    """Patients with their derived samples and collected specimens, as JSON."""
+    return PT.patient_biospecimens(_parts(spark, base))
+
+
+def patient_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Patients with their consultations, service requests and studies."""
+    return PT.patient_activity(_parts(spark, base))
+
+
+def samples_with_parent(spark: SparkSession, base: str) -> DataFrame:
+    """Derived samples with the collected specimen that each was taken from."""
+    return PT.samples_with_parent(_parts(spark, base))
+
+
+def nest_by_membership(spark: SparkSession, base: str) -> DataFrame:
+    """Service requests with the specimens that they name."""
+    return PT.requests_with_specimens(_parts(spark, base))
+
+
+def nest_one_where(spark: SparkSession, base: str) -> DataFrame:
+    """Patients with the general practitioner's role at their managing organization."""
+    return PT.patients_with_home_role(_parts(spark, base))
+
+
 # --- projections and enrichment joins ------------------------------------------------------
 
 
@@ -335,6 +374,17 @@ def patient_record_linkage(spark: SparkSession, base: str) -> DataFrame:
     return A.patient_record_linkage(ResourceTables(spark, base))
 
 
+def person_index(spark: SparkSession, base: str) -> DataFrame:
+    """The person each patient record belongs to, by shared identifiers or equal name and birth date."""
+    return persons.person_index(ResourceTables(spark, base))
+
+
+def patient_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of each patient, from the table and the delta, with the period in which it was current."""
+    t = ResourceTables(spark, base)
+    return history.patient_history(t.patient, L.parsed_resources(L.loaded_lines(t.export_lines), "pt"))
+
+
 def family_link_components(spark: SparkSession, base: str) -> DataFrame:
     """Patients grouped into families by following links to relatives transitively."""
     t = ResourceTables(spark, base)
@@ -437,9 +487,24 @@ def upsert_documents(spark: SparkSession, base: str) -> DataFrame:
     return merged.select("id", "version_id", "active", "gender", "from_delta")
 
 
+def document_changes(spark: SparkSession, base: str) -> DataFrame:
+    """The documents that the delta's patients change, and in which columns; these alone are written as bulk files."""
+    parts = _parts(spark, base)
+    changes, documents = C.changed_by_patients(parts, parts.tables.export_lines)
+    X.write_bulk_files(X.bulk_records(documents), os.path.join(X.run_folder(spark, "changes"), "documents"))
+    return changes
+
+
 REFRESH_SINCE = "2021-07-01T00:00:00Z"
 
 
+def refresh_from_resource_delta(spark: SparkSession, base: str, since: str = REFRESH_SINCE) -> DataFrame:
+    """The documents changed by resources of any kind updated since ``since``; these alone are written as bulk files."""
+    changes, documents = C.changed_by_resources(*C.updated_since(ResourceTables(spark, base), since))
+    X.write_bulk_files(X.bulk_records(documents), os.path.join(X.run_folder(spark, "changes"), "documents"))
+    return changes
+
+
 def incremental_document_refresh(spark: SparkSession, base: str, since: str = REFRESH_SINCE) -> DataFrame:
     """Rebuild only the documents touched since ``since`` and upsert them into the store."""
     parts = _parts(spark, base)

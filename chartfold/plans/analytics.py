@@ -369,15 +369,20 @@ def patient_name_search_keys(tables: ResourceTables) -> DataFrame:
     return name_keys(tables).select("id", "family_key", "given_key")
 
 
+def matching_keys(tables: ResourceTables) -> DataFrame:
+    """``id, family_key, given_key, birthDate`` of the patients who have all three, the date in full."""
+    return name_keys(tables).where(
+        F.col("family_key").isNotNull() & F.col("given_key").isNotNull() & F.col("birthDate").rlike(r"^\d{4}-\d{2}-\d{2}$")
+    )
+
+
 def patient_record_linkage(tables: ResourceTables) -> DataFrame:
     """``id_a, id_b``: pairs of patient records with equal normalized names and full birth date.
 
     Records are blocked on the three keys; only records sharing all of them
     meet in the equi-join, and each pair is reported once (``id_a < id_b``).
     """
-    keys = name_keys(tables).where(
-        F.col("family_key").isNotNull() & F.col("given_key").isNotNull() & F.col("birthDate").rlike(r"^\d{4}-\d{2}-\d{2}$")
-    )
+    keys = matching_keys(tables)
     a = keys.select(F.col("id").alias("id_a"), "family_key", "given_key", "birthDate")
     b = keys.select(F.col("id").alias("id_b"), "family_key", "given_key", "birthDate")
     return a.join(b, ["family_key", "given_key", "birthDate"], "inner").where(F.col("id_a") < F.col("id_b")).select("id_a", "id_b")

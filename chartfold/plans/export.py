@@ -219,6 +219,14 @@ def narrowed_documents(parts: DocumentParts, patient_rows: DataFrame) -> DataFra
     return documents_from_parts(narrowed, patient_rows)
 
 
+def newer_patients(existing: DataFrame, incoming_patients: DataFrame) -> DataFrame:
+    """The incoming patients whose id is new or whose version exceeds the one in ``existing`` (``id, version_id``)."""
+    current = existing.select(F.col("id").alias("_eid"), F.col("version_id").alias("_ev"))
+    joined = incoming_patients.join(current, incoming_patients["id"] == current["_eid"], "left")
+    newer = F.col("_eid").isNull() | (version_number(incoming_patients["meta"]) > F.col("_ev"))
+    return joined.where(newer).select(*incoming_patients.columns)
+
+
 def upsert_documents(existing: DataFrame, parts: DocumentParts, incoming_patients: DataFrame) -> DataFrame:
     """Merge incoming patient resources into a document store.
 
@@ -227,12 +235,7 @@ def upsert_documents(existing: DataFrame, parts: DocumentParts, incoming_patient
     the stored one (``from_delta`` true). All other documents stay. Applying
     the same delta twice changes nothing more.
     """
-    current = existing.select(F.col("id").alias("_eid"), F.col("version_id").alias("_ev"))
-    inc = incoming_patients.withColumn("_iv", version_number("meta"))
-    winners = inc.join(current, inc["id"] == current["_eid"], "left").where(
-        F.col("_eid").isNull() | (F.col("_iv") > F.col("_ev"))
-    )
-    winner_rows = winners.select(*[c for c in incoming_patients.columns])
+    winner_rows = newer_patients(existing, incoming_patients)
     rebuilt = narrowed_documents(parts, R.patient_fields(winner_rows))
     rebuilt = rebuilt.join(
         winner_rows.select(F.col("id").alias("_wid"), version_number("meta").alias("version_id")),

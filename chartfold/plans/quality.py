@@ -251,22 +251,25 @@ def _trim_space(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
-def conflicting_identifiers(tables: ResourceTables) -> DataFrame:
-    """``system, value, patients, n``: identifier values held by two or more patients.
-
-    Values are trimmed of surrounding white space and compared
-    case-sensitively; a null system and null or empty values are ignored.
-    Duplicate ``(value, patient)`` pairs are removed before the grouping.
-    """
+def identifier_values(tables: ResourceTables) -> DataFrame:
+    """``id, system, value``: the distinct identifiers of each patient, trimmed; null and empty ones are left out."""
     p = latest_per_id(tables.patient).select("id", "meta", "identifier")
-    entries = (
+    return (
         p.select("id", F.explode("identifier").alias("e"))
         .select("id", F.col("e")["system"].alias("system"), _trim_space(F.col("e")["value"]).alias("value"))
         .where(F.col("system").isNotNull() & F.col("value").isNotNull() & (F.col("value") != ""))
         .distinct()
     )
+
+
+def conflicting_identifiers(tables: ResourceTables) -> DataFrame:
+    """``system, value, patients, n``: identifier values held by two or more patients.
+
+    Values are compared case-sensitively. Repeated ``(value, patient)`` pairs are
+    removed before the grouping.
+    """
     return (
-        entries.groupBy("system", "value")
+        identifier_values(tables).groupBy("system", "value")
         .agg(F.array_sort(F.collect_list("id")).alias("patients"))
         .withColumn("n", F.size("patients"))
         .where(F.col("n") >= 2)

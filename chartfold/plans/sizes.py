@@ -16,7 +16,9 @@ from chartfold.operators.nesting import broadcast_if_small
 from chartfold.plans import resources as R
 from chartfold.plans.documents import DocumentParts
 
-_EMPTY = F.array().cast("array<string>")
+
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _length(text: Column) -> Column:
@@ -40,7 +42,7 @@ def _impression_lengths(parts: DocumentParts) -> DataFrame:
     """``id, patient, length`` of every consultation with the records it investigated."""
     assessed = parts.impressions_with_assessor
     items = assessed.select("id", F.explode(F.array_distinct(F.col("iiu")["uri"])).alias("item"))
-    whole = assessed.withColumns({"observations": _EMPTY, "familyMemberHistory": _EMPTY})
+    whole = assessed.withColumns({"observations": _empty(), "familyMemberHistory": _empty()})
     owners = whole.select("id", F.col("subject")["id"].alias("patient"), _length(row_text(whole)).alias("length"))
     lists = []
     for child, key in ((parts.observations_with_performer, "obs_id"), (parts.family_histories, "fmh_id")):
@@ -55,7 +57,7 @@ def document_sizes(parts: DocumentParts) -> DataFrame:
     known = broadcast_if_small(organizations.select(F.struct("*").alias("organization")), R.DIRECTORY_BROADCAST_ROWS)
     rows = rows.join(known, rows["managingOrganization"]["id"] == known["organization"]["id"], "left")
     lists = ("practitioners", "samples", "specimens", "clinicalImpressions", "serviceRequests", "studies")
-    own = json_text(F.struct(*rows.columns, *[_EMPTY.alias(c) for c in lists]))
+    own = json_text(F.struct(*rows.columns, *[_empty().alias(c) for c in lists]))
     owners = rows.select("id", _length(own).alias("length"))
 
     roles = parts.patients.select("id", F.explode(F.array_distinct(F.col("generalPractitioner")["id"])).alias("role"))
