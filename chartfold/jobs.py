@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartfold.operators.graph import connected_components, follow_pointers
+from chartfold.operators.storage import materialize
 from chartfold.plans import analytics as A
 from chartfold.plans import changes as C
 from chartfold.plans import documents as D
@@ -27,6 +28,7 @@ from chartfold.plans import quality as Q
 from chartfold.plans import resources as R
 from chartfold.plans import similarity as SIM
 from chartfold.plans import sketches as SK
+from chartfold.plans.release import release_documents
 from chartfold.plans.sizes import document_sizes
 from chartfold.sources import lines as L
 from chartfold.sources.tables import ResourceTables
@@ -487,6 +489,12 @@ def upsert_documents(spark: SparkSession, base: str) -> DataFrame:
     return merged.select("id", "version_id", "active", "gender", "from_delta")
 
 
+def deidentified_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The documents without direct identifiers; the crosswalk to their pseudonyms is written apart."""
+    stored = materialize(patient_documents(spark, base))
+    return release_documents(stored, X.run_folder(spark, "released"), X.run_folder(spark, "crosswalk"))
+
+
 def document_changes(spark: SparkSession, base: str) -> DataFrame:
     """The documents that the delta's patients change, and in which columns; these alone are written as bulk files."""
     parts = _parts(spark, base)
