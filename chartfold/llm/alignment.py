@@ -12,66 +12,53 @@ Spark, which adds them up and sends every chunk the totals of just the ids it ho
 
 from __future__ import annotations
 
-import re
+import base64
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
+from chartfold.llm.bpe import PATTERN
 from chartfold.llm.texts import slices
-from chartfold.llm.words import json_word_ids, piece_word_ids, share_file
+from chartfold.llm.words import share_file
 from chartfold.operators.storage import materialize
 
 #: Bytes of text per chunk; a longer document is a chunk of its own.
 CHUNK_BYTES = 2_000_000
 
-#: Words remembered per process for each tokenizer.
-REMEMBERED = 300_000
-
-#: Characters that a tokenizer's patterns take for white space.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-
-#: A text's words for byte-level BPE: a word takes one space before it, other white space stands alone.
-_BYTE_WORDS = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-
-#: The same for texts of ASCII characters alone.
-_ASCII_WORDS = re.compile(r" ?\S+|\s+(?!\S)|\s+", re.ASCII)
-
-#: A text's words for a piece model: no piece but runs of spaces goes on over a space, and none over a newline.
-_PIECE_WORDS = re.compile(r"\n[^ \n]*| *[^ \n]+| +")
-
 #: Links of one group beyond which its repeated ids are counted instead of listed.
 LARGE_GROUP = 1000
 
+_CODEC = pa.Codec("zstd", 1)
+
 _LISTS = ["a_ids", "b_ids", "a_sizes", "b_sizes"]
 
 
 @lru_cache(maxsize=2)
-def _byte_tokens(name: str) -> pa.Array:
-    """Id -> bytes of a byte-level vocabulary, which writes each byte as one printable character."""
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # the bytes that are written as themselves
-    others = [b for b in range(256) if b not in shown]
-    byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(others)}
-    entries = Tokenizer.from_file(SparkFiles.get(name)).get_vocab(with_added_tokens=False)
-    tokens = [b""] * (max(entries.values()) + 1)
-    for entry, at in entries.items():
-        tokens[at] = bytes(byte[c] for c in entry)
-    return pa.array(tokens, pa.binary())
+def _byte_side(name: str) -> tuple[tiktoken.Encoding, pa.Array]:
+    """A byte-level encoder, and the bytes of each of its tokens."""
+    with open(SparkFiles.get(name), "rb") as file:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), pa.array(tokens, pa.binary())
 
 
 @lru_cache(maxsize=2)
-def _piece_tokens(name: str) -> pa.Array:
-    """Id -> bytes of a piece model."""
+def _piece_side(name: str) -> tuple[SentencePieceProcessor, pa.Array]:
+    """A piece model, and the bytes of each of its pieces."""
     model = SentencePieceProcessor(model_file=SparkFiles.get(name))
     pieces = [model.id_to_piece(i) for i in range(model.vocab_size())]
-    return pa.array([bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)], pa.binary())
+    return model, pa.array([bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)], pa.binary())
 
 
 def _lists(ids: list[bytes]) -> pa.ListArray:
@@ -80,6 +67,17 @@ def _lists(ids: list[bytes]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
 
 
+def _packed(lists: pa.ListArray) -> pa.Array:
+    """Each list of 32-bit numbers as bytes: how many these are, then their compressed form."""
+    ends, data = 4 * lists.offsets.to_numpy(), lists.flatten().to_numpy().tobytes()
+    parts = [data[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
+    return pa.array([len(x).to_bytes(4, "little") + _CODEC.compress(x, asbytes=True) for x in parts], pa.binary())
+
+
+def _unpacked(column: pa.ChunkedArray) -> pa.ListArray:
+    return _lists([_CODEC.decompress(x[4:], int.from_bytes(x[:4], "little"), asbytes=True) for x in column.to_pylist()])
+
+
 def _joined(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
     """The bytes of each document's tokens, one after another."""
     return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, tokens.take(ids.flatten())), b"")
@@ -143,24 +141,23 @@ def _encoded(docs: DataFrame, byte_name: str, piece_name: str, keep: list[str])
     types = {f.name: f.dataType.simpleString() for f in docs.schema.fields}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        byte_ids, piece_ids = json_word_ids(byte_name, plain=True, limit=REMEMBERED), piece_word_ids(piece_name, REMEMBERED)
-        byte_tokens, piece_tokens = _byte_tokens(byte_name), _piece_tokens(piece_name)
+        (byte_encoder, byte_tokens), (piece_model, piece_tokens) = _byte_side(byte_name), _piece_side(piece_name)
         chunk = TaskContext.get().partitionId() << 33
         for batch in batches:
             for part in slices(batch, CHUNK_BYTES):
-                texts = [f" {t}" if t else "" for t in part.column(len(keep)).to_pylist()]
-                a = [b"".join(map(byte_ids.__getitem__, (_ASCII_WORDS if t.isascii() else _BYTE_WORDS).findall(t))) for t in texts]
-                b = [b"".join(map(piece_ids.__getitem__, _PIECE_WORDS.findall(t))) for t in texts]
-                whole, lists = pa.array([t.encode() for t in texts], pa.binary()), (_lists(a), _lists(b))
+                texts = [t or "" for t in part.column(len(keep)).to_pylist()]
+                a = [array("I", byte_encoder.encode_ordinary(f" {t}") if t else []).tobytes() for t in texts]
+                b = [array("I", piece_model.encode(t, num_threads=1)).tobytes() for t in texts]
+                whole, lists = pa.array([f" {t}".encode() if t else b"" for t in texts], pa.binary()), (_lists(a), _lists(b))
                 same = pc.and_(*[pc.equal(_joined(x, t), whole) for x, t in zip(lists, (byte_tokens, piece_tokens), strict=True)])
                 if not pc.all(same).as_py():
                     lists = [_lists([ids if ok else b"" for ids, ok in zip(x, same.to_pylist(), strict=True)]) for x in (a, b)]
                 sizes = _group_sizes(*lists, byte_tokens, piece_tokens)
-                columns = [*part.columns[: len(keep)], pa.array(np.full(len(texts), chunk)), *lists, *sizes]
+                columns = [*part.columns[: len(keep)], pa.array(np.full(len(texts), chunk)), *map(_packed, [*lists, *sizes])]
                 yield pa.RecordBatch.from_arrays(columns, [*keep, "chunk of texts", *_LISTS])
                 chunk += 1
 
-    schema = ", ".join([*(f"`{c}` {types[c]}" for c in keep), "`chunk of texts` bigint", *(f"{c} array<int>" for c in _LISTS)])
+    schema = ", ".join([*(f"`{c}` {types[c]}" for c in keep), "`chunk of texts` bigint", *(f"{c} binary" for c in _LISTS)])
     return docs.select(*[F.col(f"`{c}`") for c in keep], F.col("text").alias("aligned text")).mapInArrow(run, schema)
 
 
@@ -169,7 +166,7 @@ def _chunk_counts(encoded: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, table in _by_chunk(batches):
-            doc, pair, _ = _links(*[table[c].combine_chunks() for c in _LISTS])
+            doc, pair, _ = _links(*[_unpacked(table[c]) for c in _LISTS])
             links = pa.table({"doc": doc, "pair": pair}).group_by(["doc", "pair"], use_threads=False).aggregate([])
             counts = links.group_by("pair", use_threads=False).aggregate([([], "count_all")])
             counts = pa.table({"chunk": np.full(len(counts), chunk), "pair": counts["pair"], "docs": counts["count_all"]})
@@ -191,8 +188,7 @@ def _by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table
 def align_tokens(docs: DataFrame, byte_bpe: str, piece_model: str, keep: list[str] | None = None) -> DataFrame:
     """Link the tokens of two tokenizers in every whole ``text`` and weigh the links by the corpus.
 
-    ``byte_bpe`` is the JSON file of a byte-level BPE of the ``tokenizers``
-    library (side a), ``piece_model`` a ``sentencepiece`` model (side b). Both
+    ``byte_bpe`` is the file with the ranks of a byte-level BPE (side a), ``piece_model`` a ``sentencepiece`` model (side b). Both
     read the text after one space. ``alignment`` writes the groups in order, as
     ``a1,a2|b1;a3|b2,b3``. ``n_a``, ``n_b``, ``n_groups`` and ``n_links`` count
     the document's tokens, groups and links. The weight of a link is the number
@@ -217,7 +213,7 @@ def align_tokens(docs: DataFrame, byte_bpe: str, piece_model: str, keep: list[st
     known = partial.select("chunk", "pair").join(counts, "pair").select("chunk", "pair", "n", "best")
 
     def weigh(rows: pa.Table, pairs: pa.Table) -> pa.Table:
-        lists = [rows[c].combine_chunks() for c in _LISTS]
+        lists = [_unpacked(rows[c]) for c in _LISTS]
         a, b, a_sizes, b_sizes = lists
         doc, pair, times = _links(*lists)
         pairs = pairs.sort_by("pair")

@@ -150,9 +150,8 @@ def periodic_passages(docs: DataFrame) -> DataFrame:
 
 def token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """How the tokens of a byte-level and a piece tokenizer correspond in every document, weighed by the whole corpus."""
-    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
-    files = [os.path.join(tokenizers, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
-    aligned = alignment.align_tokens(_read(spark, folder, "documents"), *files, keep=["doc_id"])
+    pieces = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    aligned = alignment.align_tokens(_read(spark, folder, "documents"), ranks_path(tokenizers), pieces, keep=["doc_id"])
     digest = F.when(F.col("n_a") > 0, F.sha2(F.col("alignment").cast("binary"), 256)).otherwise("")
     return aligned.select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", F.col("weight").alias("count_sum"), digest.alias("groups_sha256")

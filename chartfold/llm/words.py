@@ -15,7 +15,6 @@ from functools import lru_cache
 
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
-from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 #: Words remembered per process (about 200 MB); the store starts anew when it is full.
@@ -38,9 +37,9 @@ class WordIds(dict):
     letters from small ones.
     """
 
-    def __init__(self, encode: Callable[[str], list[int]], lower: bool = False, limit: int = REMEMBERED):
+    def __init__(self, encode: Callable[[str], list[int]], lower: bool = False):
         super().__init__()
-        self._encode, self.lower, self._limit = encode, lower, limit
+        self._encode, self.lower = encode, lower
 
     def __missing__(self, word: str) -> bytes:
         # Capitals and closing marks cost little to set apart, so only what is left is remembered.
@@ -50,7 +49,7 @@ class WordIds(dict):
             return self[word[:-1]] + self[word[-1]]
         ids = array("I", self._encode(word)).tobytes()
         if len(word) <= LONG_WORD:
-            if len(self) >= self._limit:
+            if len(self) >= REMEMBERED:
                 self.clear()
             self[word] = ids
         return ids
@@ -63,14 +62,10 @@ def share_file(spark: SparkSession, path: str) -> str:
 
 
 @lru_cache(maxsize=4)
-def json_word_ids(name: str, plain: bool = False, limit: int = REMEMBERED) -> WordIds:
-    """Ids by a JSON file of the ``tokenizers`` library, one store per Python worker.
-
-    With ``plain``, special tokens that stand in a text are ordinary text.
-    """
+def json_word_ids(name: str) -> WordIds:
+    """Ids by a JSON file of the ``tokenizers`` library, one store per Python worker."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
     tokenizer = Tokenizer.from_file(SparkFiles.get(name))
-    tokenizer.encode_special_tokens = plain
     lower, model = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A") == "a", tokenizer.model
 
     def encode(word: str) -> list[int]:
@@ -78,21 +73,4 @@ def json_word_ids(name: str, plain: bool = False, limit: int = REMEMBERED) -> Wo
             return [token.id for token in model.tokenize(word.replace(" ", "Ġ"))]
         return tokenizer.encode(word, add_special_tokens=False).ids
 
-    return WordIds(encode, lower, limit)
-
-
-@lru_cache(maxsize=4)
-def piece_word_ids(name: str, limit: int = REMEMBERED) -> WordIds:
-    """Ids by a ``sentencepiece`` model, one store per Python worker.
-
-    The model puts a space before whatever it is given. That one takes the place
-    of the space that a word brings; for a word without, a newline parts the two.
-    """
-    model = SentencePieceProcessor(model_file=SparkFiles.get(name))
-
-    def encode(word: str) -> list[int]:
-        if word == " ":
-            return [model.piece_to_id("▁")]
-        return model.encode(word[1:], num_threads=1) if word[0] == " " else model.encode(f"\n{word}", num_threads=1)[2:]
-
-    return WordIds(encode, limit=limit)
+    return WordIds(encode, lower)

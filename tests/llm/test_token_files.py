@@ -88,7 +88,7 @@ def test_alignment_equals_a_plain_walk(spark, monkeypatch, chunk_bytes):
     groups, links, counts = plain_alignment(TEXTS)
     best = {a: max(n for (x, _), n in counts.items() if x == a) for a, _ in counts}
     docs = documents(spark, TEXTS).withColumn("weight", F.lit("clash")).withColumn("chunk", F.lit("stays"))
-    rows = alignment.align_tokens(docs, tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model")).collect()
+    rows = alignment.align_tokens(docs, tokenizer("byte_bpe_50k.tiktoken"), tokenizer("piece_bpe_32k.model")).collect()
     assert len(rows) == len(TEXTS)
     for row in rows:
         found, pairs = groups[row.doc_id], links[row.doc_id]
@@ -102,7 +102,7 @@ def test_alignment_equals_a_plain_walk(spark, monkeypatch, chunk_bytes):
 
 def test_alignment_of_an_empty_table(spark):
     docs = documents(spark, ["x"]).limit(0)
-    assert alignment.align_tokens(docs, tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model")).count() == 0
+    assert alignment.align_tokens(docs, tokenizer("byte_bpe_50k.tiktoken"), tokenizer("piece_bpe_32k.model")).count() == 0
 
 
 def plain_runs(words, repeats, shortest):
