@@ -68,14 +68,17 @@ def _lists(ids: list[bytes]) -> pa.ListArray:
 
 
 def _packed(lists: pa.ListArray) -> pa.Array:
-    """Each list of 32-bit numbers as bytes: how many these are, then their compressed form."""
-    ends, data = 4 * lists.offsets.to_numpy(), lists.flatten().to_numpy().tobytes()
+    """Each list of numbers as bytes: the bytes per number, how many these are in all, then their compressed form."""
+    numbers = lists.flatten().to_numpy()
+    width = 1 if (top := numbers.max(initial=0)) < 1 << 8 else 2 if top < 1 << 16 else 4
+    ends, data = width * lists.offsets.to_numpy(), numbers.astype(f"<u{width}").tobytes()
     parts = [data[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
-    return pa.array([len(x).to_bytes(4, "little") + _CODEC.compress(x, asbytes=True) for x in parts], pa.binary())
+    return pa.array([bytes([width]) + len(x).to_bytes(4, "little") + _CODEC.compress(x, asbytes=True) for x in parts], pa.binary())
 
 
 def _unpacked(column: pa.ChunkedArray) -> pa.ListArray:
-    return _lists([_CODEC.decompress(x[4:], int.from_bytes(x[:4], "little"), asbytes=True) for x in column.to_pylist()])
+    whole = [(x[0], _CODEC.decompress(x[5:], int.from_bytes(x[1:5], "little"), asbytes=True)) for x in column.to_pylist()]
+    return _lists([np.frombuffer(data, f"<u{width}").astype("<i4").tobytes() for width, data in whole])
 
 
 def _joined(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
