@@ -32,12 +32,12 @@ from chartfold.llm.words import share_file
 from chartfold.operators.storage import materialize
 
 #: Bytes of text per chunk; a longer document is a chunk of its own.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 3_000_000
 
 #: Links of one group beyond which its repeated ids are counted instead of listed.
 LARGE_GROUP = 1000
 
-_CODEC = pa.Codec("zstd", 1)
+_CODEC = pa.Codec("zstd", 6)
 
 _LISTS = ["a_ids", "b_ids", "a_sizes", "b_sizes"]
 
