@@ -18,10 +18,12 @@ from chartfold.operators.graph import connected_components, follow_pointers
 from chartfold.operators.storage import materialize
 from chartfold.plans import analytics as A
 from chartfold.plans import changes as C
+from chartfold.plans import cohorts
 from chartfold.plans import documents as D
 from chartfold.plans import export as X
 from chartfold.plans import fields as FL
 from chartfold.plans import history
+from chartfold.plans import packets
 from chartfold.plans import parts as PT
 from chartfold.plans import persons
 from chartfold.plans import quality as Q
@@ -102,6 +104,11 @@ def nest_one_where(spark: SparkSession, base: str) -> DataFrame:
     return PT.patients_with_home_role(_parts(spark, base))
 
 
+def person_documents(spark: SparkSession, base: str) -> DataFrame:
+    """One document per person, with the records of all their patient ids."""
+    return persons.person_documents(_parts(spark, base))
+
+
 # --- projections and enrichment joins ------------------------------------------------------
 
 
@@ -331,6 +338,16 @@ def phenotype_cooccurrence(spark: SparkSession, base: str) -> DataFrame:
     return A.phenotype_cooccurrence(ResourceTables(spark, base))
 
 
+def trio_readiness(spark: SparkSession, base: str) -> DataFrame:
+    """Probands with their parents and whether all three have an available specimen."""
+    return cohorts.trio_readiness(_parts(spark, base))
+
+
+def study_phenotype_enrichment(spark: SparkSession, base: str) -> DataFrame:
+    """Phenotypes of each study's cohort and whether they are more common there than among all patients."""
+    return cohorts.study_phenotype_enrichment(_parts(spark, base))
+
+
 def consultation_sequence(spark: SparkSession, base: str) -> DataFrame:
     """Each patient's consultations in date order with the gap since the previous one."""
     return A.consultation_sequence(ResourceTables(spark, base))
@@ -464,11 +481,30 @@ def quarantine_bad_lines(spark: SparkSession, base: str) -> DataFrame:
 
 def export_search_documents(spark: SparkSession, base: str) -> DataFrame:
     """Build the documents, write them as bulk-load files and return the records."""
-    records = X.bulk_records(patient_documents(spark, base))
+    records = materialize(X.bulk_records(patient_documents(spark, base)))
     X.write_bulk_files(records, os.path.join(X.run_folder(spark, "bulk"), "documents"))
     return records
 
 
+def documents_from_dump_folder(spark: SparkSession, dump: str) -> DataFrame:
+    """The whole job from a server's dump folder: bulk files are written, and each document is returned with its nested records counted.
+
+    The folder must hold all eleven line-delimited files under the names in
+    ``sources.tables.DUMP_NAMES``; a missing one fails the job.
+    """
+    docs = D.documents_from_parts(D.DocumentParts(ResourceTables(spark, dump, fmt="json")))
+    stored = materialize(X.bulk_records(docs, also=[D.nested_records().alias("nested")]))
+    X.write_bulk_files(stored, os.path.join(X.run_folder(spark, "bulk"), "documents"))
+    return stored.select(F.col("doc_id").alias("id"), "document", "nested")
+
+
+def phenotype_packets(spark: SparkSession, base: str) -> DataFrame:
+    """Every patient's case as a Phenopacket; the packets are written as line-delimited JSON, one per patient."""
+    stored = materialize(packets.phenotype_packets(_parts(spark, base)))
+    stored.select("packet").write.text(os.path.join(X.run_folder(spark, "packets"), "packets"))
+    return stored
+
+
 def resume_document_export(spark: SparkSession, base: str, buckets: int = 8) -> DataFrame:
     """Export in two runs (the first stops half-way) and count the records per document id."""
     out = X.run_folder(spark, "export")

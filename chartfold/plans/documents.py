@@ -20,7 +20,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartfold.operators.storage import ensure_checkpoint_dir
@@ -198,6 +198,13 @@ def patient_documents(tables: ResourceTables, fixed_width: bool = False) -> Data
     return documents_from_parts(DocumentParts(tables, fixed_width))
 
 
+def nested_records() -> Column:
+    """How many records a document nests, those of its consultations included and its organization left out."""
+    lists = ["practitioners", "samples", "specimens", "clinicalImpressions", "serviceRequests", "studies"]
+    investigated = F.transform("clinicalImpressions", lambda c: F.size(c.observations) + F.size(c.familyMemberHistory))
+    return sum(map(F.size, lists), F.reduce(investigated, F.lit(0), lambda n, more: n + more)).cast("bigint")
+
+
 # Relations a document nests, in document order: relation name, list column and child id field.
 RELATIONS = [
     ("practitioner", "practitioners", "role_id"),

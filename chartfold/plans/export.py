@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,13 +37,14 @@ def _checked_id(doc_id: Column) -> Column:
     return F.when(doc_id.isNull(), F.raise_error(F.lit("patient document without id"))).otherwise(doc_id)
 
 
-def bulk_records(docs: DataFrame, index: str = INDEX, mapping_type: str | None = None) -> DataFrame:
+def bulk_records(docs: DataFrame, index: str = INDEX, mapping_type: str | None = None, also: Sequence[Column] = ()) -> DataFrame:
     """``doc_id, action, document``: one bulk-load record per document.
 
     ``action`` is ``{"index":{"_index":<index>,"_id":<doc_id>}}`` (plus
     ``_type`` when a mapping type is given, for older engines); ``document``
     is the whole row as one JSON object, null fields omitted. A document
-    with a null id fails the job when the records are computed.
+    with a null id fails the job when the records are computed. ``also`` gives
+    further columns, computed from those of the document.
     """
     doc_id = _checked_id(F.col("id"))
     target = [F.lit(index).alias("_index")]
@@ -51,7 +53,7 @@ def bulk_records(docs: DataFrame, index: str = INDEX, mapping_type: str | None =
     target.append(doc_id.alias("_id"))
     action = F.to_json(F.struct(F.struct(*target).alias("index")))
     document = F.to_json(F.struct(*[F.col(c) for c in docs.columns]))
-    return docs.select(doc_id.alias("doc_id"), action.alias("action"), document.alias("document"))
+    return docs.select(doc_id.alias("doc_id"), action.alias("action"), document.alias("document"), *also)
 
 
 def write_bulk_files(records: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -47,6 +47,14 @@ def patient_activity(parts: DocumentParts) -> DataFrame:
     return _as_text(rows, "clinicalImpressions", "serviceRequests")
 
 
+def documents_as_text(parts: DocumentParts) -> DataFrame:
+    """Whole patient documents whose nested records are JSON text, but for studies and the organization."""
+    rows = D.patient_care_team(parts.patients, _directory(parts), parts.organizations)
+    rows = D.patient_biospecimens(rows, parts.samples_with_parent, parts.roots)
+    rows = D.patient_activity(rows, parts.impression_documents, parts.requests_with_requester, parts.study_enrollment)
+    return _as_text(rows, "practitioners", "samples", "specimens", "clinicalImpressions", "serviceRequests")
+
+
 def samples_with_parent(parts: DocumentParts) -> DataFrame:
     """Derived samples with the collected specimen that each was taken from; ``{}`` where that is none."""
     return parts.samples_with_parent.withColumn("parent", json_text(F.col("parent")))

@@ -9,7 +9,7 @@ only declare the plan; the operators select what they need.
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.errors import AnalysisException
@@ -75,6 +75,15 @@ def scan_ndjson(
     return reader.schema(schema).option("columnNameOfCorruptRecord", corrupt_column).json(path)
 
 
+def scan_columns(spark: SparkSession, path: str, schema: T.StructType, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of a line-delimited dump under the caller's own ``schema``, in the order given.
+
+    Fields that the library does not declare are kept, one that no line holds
+    is null, and every row stays, repeated ones and older versions too.
+    """
+    return read_table(spark, path, schema, "json").select(*columns)
+
+
 class ResourceTables:
     """Lazily opened resource exports stored under one folder.
 
