@@ -54,11 +54,11 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, folder: str, shards: int = 40) -> DataFrame:
-    """Place every document in one of 40 shards of nearly equal bytes; equal texts lie side by side."""
+    """Place every document in one of 40 shards of nearly equal bytes; a group of equal texts lies in one shard unless it is large."""
     text = F.coalesce("text", F.lit(""))
     copies_first = F.xxhash64(text).bitwiseAND(F.lit(-1 << 32)) + F.xxhash64("doc_id").bitwiseAND(F.lit((1 << 32) - 1))
     size = F.octet_length(text).cast("bigint") + 16
-    placed = sharding.shard_rows(_read(spark, folder, "documents"), shards, size, copies_first)
+    placed = sharding.shard_rows(_read(spark, folder, "documents"), shards, size, copies_first, together=32)
     return placed.select(
         "doc_id",
         size.alias("size"),

@@ -110,16 +110,21 @@ def drop_repeated_lines(docs: DataFrame, id_: str = "doc_id", text: str = "text"
 
     removed = _later_alike(different, filled, percent)
     kept = different.select("id", "at").join(removed, ["id", "at"], "left_anti").groupBy("id").agg(F.collect_list("at").alias("kept"))
-    joined = docs.drop("n_lines", "n_kept").join(kept.withColumnRenamed("id", "kept id"), F.col(id_) == F.col("kept id"), "left")
-    split = joined.withColumn("lines", _lines(F.col(text)))
-    every = F.sequence(F.lit(0), F.size("lines") - 1)
-    blank = F.filter(every, lambda i: ~F.get("lines", i).rlike(r"\S"))
-    stay = F.when(F.col(id_).isNull(), every).otherwise(F.array_sort(F.concat(blank, F.coalesce("kept", F.array().cast("array<int>")))))
-    rebuilt = split.withColumn("stay", F.when(F.col(text).isNotNull(), stay))
+    # the caller's columns travel as one, so that none can clash with those made here
+    whole = docs.drop("n_lines", "n_kept")
+    packed = whole.select(F.struct(*[F.col(f"`{c}`") for c in whole.columns]).alias("doc"), F.col(id_).alias("id"), _lines(F.col(text)).alias("lines"))
+    joined = packed.join(kept, "id", "left")
+    blank = F.filter(_places("lines"), lambda i: ~F.get("lines", i).rlike(r"\S"))
+    stay = F.when(F.col("id").isNull(), _places("lines")).otherwise(F.array_sort(F.concat(blank, F.coalesce("kept", F.array().cast("array<int>")))))
+    rebuilt = joined.withColumn("stay", F.when(F.col("lines").isNotNull(), stay))
     new = F.array_join(F.transform("stay", lambda i: F.get("lines", i)), "\n")
-    counts = {"n_lines": F.coalesce(F.size("lines"), F.lit(0)), "n_kept": F.coalesce(F.size("stay"), F.lit(0))}
-    counts = {c: F.greatest(n, F.lit(0)).cast("bigint") for c, n in counts.items()}
-    return rebuilt.withColumns({text: new, **counts}).drop("kept id", "kept", "lines", "stay")
+    columns = [new.alias(c) if c == text else F.col("doc")[c].alias(c) for c in whole.columns]
+    count = lambda c: F.coalesce(F.greatest(F.size(c), F.lit(0)), F.lit(0)).cast("bigint")
+    return rebuilt.select(*columns, count("lines").alias("n_lines"), count("stay").alias("n_kept"))
+
+
+def _places(lines: str) -> Column:
+    return F.sequence(F.lit(0), F.size(lines) - 1)
 
 
 def _later_alike(different: DataFrame, lines: DataFrame, percent: int) -> DataFrame:

@@ -67,29 +67,57 @@ def find_splitters(keys: DataFrame, shards: int, tolerance: float = 0.001) -> li
     return [s.prefix << (64 - s.bits) if s.bits else 0 for s in found]
 
 
+def _around_groups(keys: DataFrame, splitters: list[int], shards: int, bits: int, largest: float) -> list[int]:
+    """Move splitters out of groups of keys with the same first ``bits``, if a group weighs at most ``largest`` of a shard."""
+    inside = {s >> (64 - bits) for s in splitters if s < 1 << 64 and s % (1 << (64 - bits))}
+    if not inside:
+        return splitters
+    signed = [p - (1 << 64) if p >= 1 << 63 else p for p in inside]
+    sizes = keys.where(_prefix(F.col("key"), bits).isin(signed)).groupBy(_prefix(F.col("key"), bits).alias("group")).agg(F.sum("size"))
+    total = keys.agg(F.sum("size")).first()[0]
+    small = {group % (1 << 64) for group, size in sizes.collect() if size <= largest * total / shards}
+    return [s >> (64 - bits) << (64 - bits) if s >> (64 - bits) in small else s for s in splitters]
+
+
 def shard_rows(
-    df: DataFrame, shards: int, size: Column, key: Column, tolerance: float = 0.001, parts: int = 64
+    df: DataFrame,
+    shards: int,
+    size: Column,
+    key: Column,
+    tolerance: float = 0.001,
+    parts: int = 64,
+    together: int = 0,
+    largest: float = 0.01,
 ) -> DataFrame:
     """Append ``shard`` (0 to shards - 1) and ``slot`` (its rows counted from 0) to every row.
 
     ``size`` is a row's weight, ``key`` a long that decides the order; rows with
-    equal keys stay together, so it should tell most rows apart. The rows move
-    once: each shard's key range is cut into ``parts`` equal pieces, one task
-    sorts one piece, and slots continue from piece to piece. An empty table
-    gives an empty one. Columns named ``shard`` or ``slot`` are replaced.
+    equal keys stay together, so it should tell most rows apart. Rows whose keys
+    agree in their first ``together`` bits form a group, which lies in one shard
+    if it weighs at most the share ``largest`` of a shard.
+
+    The rows move once: each shard's key range is cut into ``parts`` equal
+    pieces, one task sorts one piece, and slots continue from piece to piece. An
+    empty table gives an empty one, and a null key or size counts as 0. All
+    columns stay, but for those named ``shard`` or ``slot``, which are replaced.
     """
-    sized = df.drop("shard", "slot").withColumns({"sort key": key, "row size": size})
-    splitters = find_splitters(sized.select(F.col("sort key").alias("key"), F.col("row size").alias("size")), shards, tolerance)
+    others = [F.col(f"`{c}`") for c in df.drop("shard", "slot").columns]
+    zero = F.lit(0).cast("bigint")
+    sized = df.select(F.struct(*others).alias("row"), F.coalesce(key, zero).alias("key"), F.coalesce(size, zero).alias("size"))
+    keys = sized.select("key", "size")
+    splitters = find_splitters(keys, shards, tolerance)
+    if together:
+        splitters = _around_groups(keys, splitters, shards, together, largest)
     flip = 1 << 63  # unsigned order as signed order
     limits = F.array(*[F.lit(s - flip) for s in splitters if s < 1 << 64]).cast("array<bigint>")
-    ordered = F.col("sort key").bitwiseXOR(F.lit(-flip))
+    ordered = F.col("key").bitwiseXOR(F.lit(-flip))
     below = F.size(F.filter(limits, lambda s: s <= ordered)) if splitters else F.lit(0)
     # the pieces follow the top bits of the key, so that they are in the order of the keys
-    piece = F.shiftrightunsigned("sort key", 64 - (shards * parts).bit_length())
-    placed = sized.withColumns({"shard": below.cast("int"), "piece": piece})
+    piece = F.shiftrightunsigned("key", 64 - (shards * parts).bit_length())
+    placed = sized.select("row", "key", below.cast("int").alias("shard"), piece.alias("piece"))
     sizes = placed.groupBy("shard", "piece").agg(F.count("*").alias("rows"))
     before = F.sum("rows").over(Window.partitionBy("shard").orderBy("piece")) - F.col("rows")
     starts = sizes.select("shard", "piece", before.alias("start"))
-    row = F.row_number().over(Window.partitionBy("shard", "piece").orderBy("sort key"))
-    moved = placed.withColumn("row", row).join(F.broadcast(starts), ["shard", "piece"])
-    return moved.withColumn("slot", F.col("row") - 1 + F.col("start")).drop("sort key", "row size", "piece", "row", "start")
+    place = F.row_number().over(Window.partitionBy("shard", "piece").orderBy("key"))
+    moved = placed.withColumn("place", place).join(F.broadcast(starts), ["shard", "piece"])
+    return moved.select("row.*", "shard", (F.col("place") - 1 + F.col("start")).alias("slot"))
