@@ -3,8 +3,9 @@
 Equal lines are counted first. Each different line gets MinHash band keys from
 the shingles at all of its characters. Lines that meet in a band are compared on
 all their character shingles, first with the band's most frequent line and then,
-where that does not connect them, with each other. Confirmed links are followed
-to components, and the first line of each component stays.
+where that does not connect them, with each other. Before any text is looked up,
+short bit sums of the shingles rule out pairs that differ in too many. Confirmed
+links are followed to components, and the first line of each component stays.
 """
 
 from __future__ import annotations
@@ -28,7 +29,10 @@ COMPARED_CHARS = 5
 SIGNED = 64
 
 #: Lines of a band up to which all its pairs are compared; in larger ones, those that share rare shingles.
-PAIRED = 64
+PAIRED = 4096
+
+#: Words of 64 bits in which a line's shingles are summed up.
+SUM_WORDS = 16
 
 #: Rows of two longs up to which a table is sent to all tasks; larger ones are joined by a shuffle.
 SENT_ROWS = 1_000_000
@@ -137,38 +141,65 @@ def _later_alike(different: DataFrame, lines: DataFrame, percent: int) -> DataFr
     banded = different.select(F.struct("id", "at").alias("line"), "n", F.explode("bands").alias("band"))
     shared = materialize(banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1"))
     met = materialize(banded.join(_sent_if_small(shared), "band"))
+    sums = _shingle_sums(met.select("line.*"), lines)
     most = F.max(F.struct("n", (-F.col("line.id")).alias("id"), (-F.col("line.at")).alias("at"))).alias("most")
     head = F.struct((-F.col("most.id")).alias("id"), (-F.col("most.at")).alias("at")).alias("head")
     rows = met.join(met.groupBy("band").agg(most).select("band", head), "band")
-    links = _alike_pairs(rows.where("line != head").select(F.col("line").alias("src"), F.col("head").alias("dst")), lines, percent)
+    links = _alike_pairs(rows.where("line != head").select(F.col("line").alias("src"), F.col("head").alias("dst")), lines, sums, percent)
 
     found = components_of_edges(links).select(F.col("id").alias("line"), "component")
     rows = rows.where("members > 2").join(found, "line", "left").withColumn("component", F.coalesce("component", "line"))
     rows = materialize(rows.select("band", "members", "line", "head", "component"))
     mixed = rows.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
     rows = materialize(rows.join(mixed.select("band"), "band", "left_semi"))
-    small = rows.where((F.col("members") <= PAIRED) & (F.col("line") != F.col("head")))
-    other = small.select("band", F.col("line").alias("dst"), F.col("component").alias("other"))
-    pairs = small.join(other, "band").where("line > dst and component != other").select(F.col("line").alias("src"), "dst")
+    small = rows.where((F.col("members") <= PAIRED) & (F.col("line") != F.col("head"))).join(sums, "line")
+    small = materialize(small.select("band", "line", "component", "sum"))
+    other = small.select("band", F.col("line").alias("dst"), F.col("component").alias("other"), F.col("sum").alias("other sum"))
+    apart = (F.col("line") > F.col("dst")) & (F.col("component") != F.col("other"))
+    near = apart & _may_be_alike(F.col("sum"), F.col("other sum"), percent)
+    pairs = small.join(other, (small["band"] == other["band"]) & near).select(F.col("line").alias("src"), "dst")
     large = rows.where(F.col("members") > PAIRED).select("line", "component").distinct()
     if not large.isEmpty():
         texts = _texts_of(large.select("line.*"), lines)
         hashes = F.transform(_shingles(F.col("text")), lambda s: F.xxhash64(s))
         sets = large.join(texts, "line").select(F.col("line").alias("id"), "component", hashes.alias("elements"))
         pairs = pairs.unionByName(unconnected_pairs(sets, percent))
-    links = links.unionByName(_alike_pairs(pairs, lines, percent))
+    links = links.unionByName(_alike_pairs(pairs, lines, sums, percent))
     return components_of_edges(links).where("id != component").select("id.*")
 
 
+def _shingle_sums(named: DataFrame, lines: DataFrame) -> DataFrame:
+    """``line, sum`` of the lines that ``named`` gives by ``id, at``: how many shingles a line has, and their bit sum.
+
+    Each shingle flips one bit. Where the bits of two lines differ, so do their
+    shingles; each difference stands for at least one shingle that only one has.
+    """
+    found = lines.join(_sent_if_small(materialize(named.distinct())), ["id", "at"])
+    hashed = found.select("id", "at", F.explode(_shingles(F.col("line"))).alias("shingle")).select("id", "at", F.xxhash64("shingle").alias("hash"))
+    bit, word = F.expr("shiftleft(1L, cast(hash & 63 as int))"), F.expr(f"pmod(shiftright(hash, 6), {SUM_WORDS})")
+    flipped = hashed.select("id", "at", bit.alias("bit"), word.alias("word"))
+    sums = [F.bit_xor(F.when(F.col("word") == w, F.col("bit")).otherwise(F.lit(0).cast("bigint"))).alias(f"w{w}") for w in range(SUM_WORDS)]
+    summed = flipped.groupBy("id", "at").agg(F.count("*").alias("n"), *sums)
+    return materialize(summed.select(F.struct("id", "at").alias("line"), F.struct("n", *[f"w{w}" for w in range(SUM_WORDS)]).alias("sum")))
+
+
+def _may_be_alike(one: Column, other: Column, percent: int) -> Column:
+    """False only where two lines have too many different shingles to share ``percent`` per cent."""
+    differing = sum((F.bit_count(one[f"w{w}"].bitwiseXOR(other[f"w{w}"])) for w in range(SUM_WORDS)), F.lit(0))
+    close = F.least(one["n"], other["n"]) * 100 >= F.greatest(one["n"], other["n"]) * percent
+    return close & (differing * (100 + percent) <= (one["n"] + other["n"]) * (100 - percent))
+
+
 def _texts_of(named: DataFrame, lines: DataFrame) -> DataFrame:
     """``line, text`` of the lines that ``named`` gives by ``id, at``."""
     found = lines.join(_sent_if_small(materialize(named.distinct())), ["id", "at"])
     return materialize(found.select(F.struct("id", "at").alias("line"), F.col("line").alias("text")))
 
 
-def _alike_pairs(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+def _alike_pairs(pairs: DataFrame, lines: DataFrame, sums: DataFrame, percent: int) -> DataFrame:
     """The distinct pairs ``src, dst`` whose texts are alike."""
-    pairs = materialize(pairs.distinct())
+    near = pairs.distinct().join(sums.toDF("src", "one"), "src").join(sums.toDF("dst", "other"), "dst")
+    pairs = materialize(near.where(_may_be_alike(F.col("one"), F.col("other"), percent)).select("src", "dst"))
     texts = _texts_of(pairs.select("src.*").union(pairs.select("dst.*")), lines)
     both = pairs.join(texts.toDF("src", "one"), "src").join(texts.toDF("dst", "other"), "dst")
     return materialize(both.where(_alike(F.col("one"), F.col("other"), percent)).select("src", "dst"))

@@ -152,6 +152,23 @@ def test_rare_lines_of_a_band_are_compared(spark, monkeypatch, paired):
     assert [tuple(r) for r in line_dedup._later_alike(different, texts, 80).collect()] == [(3, 0)]
 
 
+def test_bit_sums_rule_out_only_unlike_lines(spark):
+    rng = random.Random(8)
+    lines = []
+    for i in range(12):
+        words = prose(i, 60).split()
+        lines += [" ".join("changed" if rng.random() < share else w for w in words) for share in (0, 0.02, 0.04, 0.06, 0.5)]
+    texts = spark.createDataFrame([(i, 0, x) for i, x in enumerate(lines)], "id long, at int, line string")
+    sums = line_dedup._shingle_sums(texts.select("id", "at"), texts).select(F.col("line.id").alias("id"), "sum").join(texts, "id")
+    pairs = sums.alias("a").join(sums.alias("b"), F.col("a.id") < F.col("b.id"))
+    near = line_dedup._may_be_alike(F.col("a.sum"), F.col("b.sum"), 80).alias("near")
+    rows = pairs.select(F.col("a.line").alias("one"), F.col("b.line").alias("other"), near).collect()
+    shingles = {x: {x[i : i + 5] for i in range(len(x) - 4)} for x in lines}
+    alike = [len(shingles[r.one] & shingles[r.other]) >= 0.8 * len(shingles[r.one] | shingles[r.other]) for r in rows]
+    assert any(alike) and all(r.near for r, same in zip(rows, alike, strict=True) if same)
+    assert sum(r.near for r in rows) < 0.1 * len(rows)
+
+
 def test_top_products_are_exact(spark):
     rng = np.random.default_rng(4)
     vectors = rng.integers(-200, 200, (300, 16))
