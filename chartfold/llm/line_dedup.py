@@ -175,11 +175,14 @@ def _shingle_sums(named: DataFrame, lines: DataFrame) -> DataFrame:
     shingles; each difference stands for at least one shingle that only one has.
     """
     found = lines.join(_sent_if_small(materialize(named.distinct())), ["id", "at"])
-    hashed = found.select("id", "at", F.explode(_shingles(F.col("line"))).alias("shingle")).select("id", "at", F.xxhash64("shingle").alias("hash"))
+    # repeated rows are numbered and summed up one by one, as their bits would cancel out
+    numbered = found.withColumn("row", F.monotonically_increasing_id())
+    cut = numbered.select("id", "at", "row", F.explode(_shingles(F.col("line"))).alias("shingle"))
+    hashed = cut.select("id", "at", "row", F.xxhash64("shingle").alias("hash"))
     bit, word = F.expr("shiftleft(1L, cast(hash & 63 as int))"), F.expr(f"pmod(shiftright(hash, 6), {SUM_WORDS})")
-    flipped = hashed.select("id", "at", bit.alias("bit"), word.alias("word"))
+    flipped = hashed.select("id", "at", "row", bit.alias("bit"), word.alias("word"))
     sums = [F.bit_xor(F.when(F.col("word") == w, F.col("bit")).otherwise(F.lit(0).cast("bigint"))).alias(f"w{w}") for w in range(SUM_WORDS)]
-    summed = flipped.groupBy("id", "at").agg(F.count("*").alias("n"), *sums)
+    summed = flipped.groupBy("id", "at", "row").agg(F.count("*").alias("n"), *sums).drop("row").distinct()
     return materialize(summed.select(F.struct("id", "at").alias("line"), F.struct("n", *[f"w{w}" for w in range(SUM_WORDS)]).alias("sum")))
 
 
@@ -199,7 +202,7 @@ def _texts_of(named: DataFrame, lines: DataFrame) -> DataFrame:
 def _alike_pairs(pairs: DataFrame, lines: DataFrame, sums: DataFrame, percent: int) -> DataFrame:
     """The distinct pairs ``src, dst`` whose texts are alike."""
     near = pairs.distinct().join(sums.toDF("src", "one"), "src").join(sums.toDF("dst", "other"), "dst")
-    pairs = materialize(near.where(_may_be_alike(F.col("one"), F.col("other"), percent)).select("src", "dst"))
+    pairs = materialize(near.where(_may_be_alike(F.col("one"), F.col("other"), percent)).select("src", "dst").distinct())
     texts = _texts_of(pairs.select("src.*").union(pairs.select("dst.*")), lines)
     both = pairs.join(texts.toDF("src", "one"), "src").join(texts.toDF("dst", "other"), "dst")
     return materialize(both.where(_alike(F.col("one"), F.col("other"), percent)).select("src", "dst"))

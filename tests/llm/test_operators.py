@@ -169,6 +169,12 @@ def test_bit_sums_rule_out_only_unlike_lines(spark):
     assert sum(r.near for r in rows) < 0.1 * len(rows)
 
 
+def test_like_lines_of_repeated_rows_go(spark):
+    docs = documents(spark, [prose(3, 40), f"{prose(3, 40)} more"])
+    rows = line_dedup.drop_repeated_lines(docs.unionByName(docs.where("doc_id = 1"))).collect()
+    assert sorted((r.doc_id, r.n_kept) for r in rows) == [(0, 1), (1, 0), (1, 0)]
+
+
 def test_top_products_are_exact(spark):
     rng = np.random.default_rng(4)
     vectors = rng.integers(-200, 200, (300, 16))
