@@ -262,6 +262,17 @@ def test_hosts_give_the_same_text_however_they_are_split(spark, monkeypatch):
     assert html_text.extract_text(df.limit(0)).count() == 0
 
 
+def test_text_of_the_host_leaves_marked_articles(spark):
+    notice, headline, shared = prose(70, 12), prose(71, 12), prose(72, 30)
+    own = [f"<p>{prose(i, 20)}</p>" for i in range(8)]
+    aside = f"<aside><p>{notice}</p><p>{headline}</p></aside>"
+    # half of the articles hold the notice of the sidebar, one has the headline that all sidebars name, and all share a paragraph
+    pages = [f"{aside}<article>{f'<h1>{headline}</h1>' * (i == 1)}{p}<p>{shared}</p>{f'<div>{notice}</div>' * (i % 2)}</article>" for i, p in enumerate(own)]
+    df = spark.createDataFrame([(i, "http://e.example/", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in html_text.extract_text(df).collect()}
+    assert got == {i: f"{headline}\n" * (i == 1) + f"{prose(i, 20)}\n{shared}" for i in range(8)}
+
+
 def test_quality_on_held_out_rows(spark):
     noisy = lambda i: "\n".join(re.sub(" ", "$$$ ", prose(i * 9 + k, 12)) for k in range(4))  # made-up junk lines
     clean = lambda i: "\n".join(prose(i * 9 + k, 12) for k in range(4))
