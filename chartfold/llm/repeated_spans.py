@@ -20,14 +20,16 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartfold.llm.texts import RangeHashes, slices
 from chartfold.operators.storage import materialize
 
-#: Bytes of the grams among which a string's minimiser is chosen.
-GRAM = 16
+#: Bytes of the grams among which a string's minimiser is chosen, and the most of a string that they may be. Long grams are rarely shared by chance.
+GRAM = 32
+GRAM_SHARE = 0.25
 
 #: Low bits of a gram's rank that hold its position, so that of equal grams the first wins.
 PLACE_BITS = 24
@@ -38,6 +40,13 @@ SORT_BYTES = 1_000_000
 #: Different runs in a bucket up to which one task sorts it; larger buckets are split.
 BUCKET_RUNS = 4096
 
+#: Runs in large buckets up to which their places are sent to all tasks; more are joined by a shuffle of the texts.
+SENT_RUNS = 1_000_000
+
+
+def _gram(length: int) -> int:
+    return max(1, min(GRAM, int(length * GRAM_SHARE)))
+
 
 def repeated_starts(data: np.ndarray, room: np.ndarray, length: int) -> np.ndarray:
     """Positions whose next ``length`` bytes also start at another position.
@@ -78,10 +87,10 @@ def minimiser_runs(text: bytes, length: int) -> tuple[np.ndarray, ...]:
     if len(text) < length:
         return (np.zeros(0, np.int64),) * 4
     hashes = RangeHashes(text)
-    grams = hashes.windows(GRAM)
+    grams = hashes.windows(_gram(length))
     mask = np.uint64((1 << PLACE_BITS) - 1)
     ranks = (grams & ~mask) | (np.arange(len(grams), dtype=np.uint64) & mask)
-    width = length - GRAM + 1
+    width = length - _gram(length) + 1
     # running minimums from both ends of blocks of one width meet in every window
     blocks = np.full((-(-len(ranks) // width), width), np.iinfo(np.uint64).max, np.uint64)
     blocks.ravel()[: len(ranks)] = ranks
@@ -110,13 +119,28 @@ def _all_runs(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(run, "id bigint, start int, count int, minimiser bigint, content bigint")
 
 
-def _cut(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
-    """Add their bytes to runs ``id, start, count, minimiser, copies``."""
-    run = F.struct("start", "count", "minimiser", "copies")
-    each = runs.groupBy("id").agg(F.collect_list(run).alias("runs")).join(docs, "id")
-    rows = each.select("id", "text", F.explode("runs").alias("run")).select("id", "run.*", "text")
-    piece = F.substring("text", F.col("start") + 1, F.col("count") + length - 1)
-    return rows.withColumn("piece", piece).drop("text")
+def _cut(docs: DataFrame, runs: DataFrame, length: int, send: bool = False) -> DataFrame:
+    """Runs ``id, start, minimiser, copies`` and their bytes, ``piece``, from runs that also have their ``count``.
+
+    All texts are joined, with or without runs. The spans are joined to them in
+    the same way later on, so that Spark deals out the texts only once. To
+    ``send`` the runs to all tasks leaves the texts where they are.
+    """
+    each = runs.groupBy("id").agg(F.collect_list(F.struct("start", "count", "minimiser", "copies")).alias("runs"))
+    joined = docs.join(F.broadcast(each) if send else each, "id", "left").select("id", "text", "runs")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                each, row = part.column(2).flatten(), pc.list_parent_indices(part.column(2))
+                start, count, minimiser, copies = each.flatten()
+                places = zip(row.to_pylist(), start.to_pylist(), count.to_pylist(), strict=True)
+                texts = part.column(1).to_pylist()
+                pieces = pa.array([texts[r][s : s + c + length - 1] for r, s, c in places], pa.binary())
+                columns = [part.column(0).take(row), start, minimiser, copies, pieces]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "start", "minimiser", "copies", "piece"])
+
+    return joined.mapInArrow(cut, "id bigint, start int, minimiser bigint, copies bigint, piece binary")
 
 
 def _sorted_spans(pieces: DataFrame, length: int) -> DataFrame:
@@ -148,24 +172,24 @@ def _sorted_spans(pieces: DataFrame, length: int) -> DataFrame:
         if rows:
             yield spans(rows)
 
-    by_minimiser = pieces.select("id", "start", "minimiser", "copies", "piece").repartition("minimiser")
-    return by_minimiser.sortWithinPartitions("minimiser").mapInArrow(run, "id bigint, span bigint")
+    return pieces.repartition("minimiser").sortWithinPartitions("minimiser").mapInArrow(run, "id bigint, span bigint")
 
 
-def _anchored(pieces: DataFrame) -> DataFrame:
+def _anchored(pieces: DataFrame, length: int) -> DataFrame:
     """Add ``at``, the place of the minimiser in the piece, and ``width``, its length."""
 
+    gram = _gram(length)
+
     def place(piece: bytes, minimiser: int) -> int:
-        return int(np.argmax(RangeHashes(piece).windows(GRAM).view(np.int64) == minimiser))
+        return int(np.argmax(RangeHashes(piece).windows(gram).view(np.int64) == minimiser))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = [place(p.as_py(), m.as_py()) for p, m in zip(batch.column("piece"), batch.column("minimiser"), strict=True)]
-            new = [pa.array(at, pa.int32()), pa.array([GRAM] * len(at), pa.int32())]
+            new = [pa.array(at, pa.int32()), pa.array([gram] * len(at), pa.int32())]
             yield pa.RecordBatch.from_arrays([*batch.columns, *new], [*batch.schema.names, "at", "width"])
 
-    rows = pieces.select("id", "start", "minimiser", "copies", "piece")
-    return rows.mapInArrow(run, "id bigint, start int, minimiser bigint, copies bigint, piece binary, at int, width int")
+    return pieces.mapInArrow(run, "id bigint, start int, minimiser bigint, copies bigint, piece binary, at int, width int")
 
 
 def _halves(pieces: DataFrame, length: int) -> DataFrame:
@@ -196,7 +220,7 @@ def _halves(pieces: DataFrame, length: int) -> DataFrame:
 
 def _refined(pieces: DataFrame, length: int, bucket_runs: int) -> tuple[list[DataFrame], list[DataFrame]]:
     """Pieces of large buckets in small ones, and ``id, span`` of those found to be repeated as a whole."""
-    small, spans, pieces = [], [], _anchored(pieces)
+    small, spans, pieces = [], [], _anchored(pieces, length)
     while True:
         halves = materialize(_halves(pieces, length))
         run = F.min(F.struct("id", "start", "piece", "at", "width")).alias("run")
@@ -226,7 +250,8 @@ def remove_repeated_spans(
     with one minimiser at most; the result does not depend on it.
     """
     texts = docs.select(F.col(id_).cast("bigint").alias("id"), F.col(text).cast("binary").alias("text"))
-    runs = materialize(_all_runs(texts, length))
+    # finding the runs twice takes less than writing them would
+    runs = _all_runs(texts, length)
     # the counts are written before they are joined, so that the join can split a frequent minimiser
     shared = materialize(runs.groupBy("minimiser").agg(F.count("*").alias("n")).where("n > 1").select("minimiser"))
     shared = materialize(runs.join(shared, "minimiser"))
@@ -237,12 +262,13 @@ def remove_repeated_spans(
     whole = whole.select("id", _span(F.col("start"), F.col("start") + F.col("count") + length - 1).alias("span"))
 
     several = materialize(contents.groupBy("minimiser").agg(F.count("*").alias("kinds")).where("kinds > 1"))
-    unlike = lambda some: contents.join(several.where(some), "minimiser").select("id", "start", "count", "minimiser", "copies")
-    large = F.col("kinds") > bucket_runs
-    pieces = _cut(texts, unlike(~large), length)
-    if not several.where(large).isEmpty():
+    unlike = lambda some: contents.join(some, "minimiser").select("id", "start", "count", "minimiser", "copies")
+    large = several.where(F.col("kinds") > bucket_runs)
+    pieces = _cut(texts, unlike(several.where(F.col("kinds") <= bucket_runs)), length)
+    if in_large := large.agg(F.sum("kinds")).first()[0]:
         columns = ["id", "start", "minimiser", "copies", "piece"]
-        small, found = _refined(_cut(texts, unlike(large), length), length, bucket_runs)
+        places = unlike(F.broadcast(large) if in_large <= SENT_RUNS else large)
+        small, found = _refined(_cut(texts, places, length, in_large <= SENT_RUNS), length, bucket_runs)
         pieces = reduce(DataFrame.unionByName, [part.select(columns) for part in small], pieces.select(columns))
         whole = reduce(DataFrame.unionByName, found, whole)
     spans = whole.unionByName(_sorted_spans(pieces, length)).groupBy("id").agg(F.collect_list("span").alias("spans"))

@@ -301,6 +301,18 @@ def test_repeated_spans_equal_counting(spark, bucket_runs):
         assert row.n_spans == np.count_nonzero(np.diff(np.append(0, gone.astype(int))) == 1)
 
 
+def test_texts_are_dealt_out_once_for_repeated_spans(spark):
+    texts = [f"{prose(i, 9)} {prose(60, 9)} {prose(80 + i, 9)}" for i in range(9)]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = repeated_spans.remove_repeated_spans(documents(spark, texts), length=12)
+        assert all(prose(60, 9).encode() not in r.kept for r in found.collect())
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "ReusedExchange" in plan.split("== Initial Plan ==")[0]
+
+
 def test_pipeline_keeps_clean_documents(spark):
     pipeline = pytest.importorskip("corpus_pipeline")
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
