@@ -30,8 +30,8 @@ ASCII_PATTERN = re.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII
 )
 
-#: Pieces and token pairs remembered per process, of each kind.
-REMEMBERED = 400_000
+#: Pieces and token pairs remembered per process, of each kind (about 50 MB together); a store starts anew when it is full.
+REMEMBERED = 200_000
 
 #: Bytes beyond which a piece is not remembered.
 LONG_PIECE = 64
@@ -45,7 +45,7 @@ class Vocabulary:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
         self._parts: dict[int, tuple[int, int] | None] = {}
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.fits: dict[int, bool] = {}
         self.lengths = {rank: len(token) for token, rank in ranks.items()}
         if any(bytes([b]) not in ranks for b in range(256)):
             raise ValueError("the vocabulary lacks a single byte")
@@ -75,10 +75,10 @@ class Vocabulary:
         return self._parts[token]
 
     def fit(self, left: int, right: int) -> bool:
-        """Whether the two tokens stay apart when their joint bytes are encoded; kept in ``fits``."""
+        """Whether the two tokens stay apart when their joint bytes are encoded; kept in ``fits`` under one number, smaller than a tuple."""
         if len(self.fits) >= REMEMBERED:
             self.fits.clear()
-        apart = self.fits[left, right] = self._stay_apart(left, right)
+        apart = self.fits[left << 32 | right] = self._stay_apart(left, right)
         return apart
 
     def _stay_apart(self, left: int, right: int) -> bool:
@@ -143,7 +143,7 @@ class PrefixEncoding:
                 start = end - lengths[token]
                 if start:
                     left = last[start - 1]
-                    apart = fits((left, token))
+                    apart = fits(left << 32 | token)
                     if not (fit(left, token) if apart is None else apart):
                         continue
                 last.append(token)
@@ -157,28 +157,30 @@ class PrefixEncoding:
         return found[::-1]
 
 
-class TextEncoder:
-    """Encodes whole texts, each piece of the split pattern separately; short pieces are remembered."""
+class TextEncoder(dict):
+    """Encodes whole texts, each piece of the split pattern separately.
+
+    Maps short pieces to the bytes of their token ids, four for each, found when
+    a piece is first asked for.
+    """
 
     def __init__(self, vocabulary: Vocabulary, pattern: str = PATTERN):
+        super().__init__()
         self.vocabulary, self._split = vocabulary, regex.compile(pattern).findall
         self._split_ascii = ASCII_PATTERN.findall if pattern == PATTERN else self._split
-        self._pieces: dict[str, array] = {}
 
-    def encode(self, text: str) -> array:
-        known, ids = self._pieces.get, array("i")
-        for piece in self._split_ascii(text) if text.isascii() else self._split(text):
-            ids += known(piece) or self._encode_piece(piece)
-        return ids
+    def encode(self, text: str) -> np.ndarray:
+        pieces = self._split_ascii(text) if text.isascii() else self._split(text)
+        return np.frombuffer(b"".join(map(self.__getitem__, pieces)), np.int32)
 
-    def _encode_piece(self, piece: str) -> array:
+    def __missing__(self, piece: str) -> bytes:
         data, v = piece.encode(), self.vocabulary
-        tokens = array("i", [v.ranks[data]] if data in v.ranks else PrefixEncoding(v, data).tokens())
+        ids = array("i", [v.ranks[data]] if data in v.ranks else PrefixEncoding(v, data).tokens()).tobytes()
         if len(data) <= LONG_PIECE:
-            if len(self._pieces) >= REMEMBERED:
-                self._pieces.clear()
-            self._pieces[piece] = tokens
-        return tokens
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[piece] = ids
+        return ids
 
 
 @lru_cache(maxsize=1)
@@ -205,7 +207,7 @@ def encode_texts(
 
     def start():
         encoder = _encoder(name)
-        return lambda texts: [[np.array(encoder.encode((t or b"").decode("utf-8", "replace"))) for t in texts]]
+        return lambda texts: [[encoder.encode((t or b"").decode("utf-8", "replace")) for t in texts]]
 
     return map_texts(df, text, start, {ids: "array<int>"}, keep)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 import re
 from collections import Counter
 
@@ -55,6 +56,17 @@ def test_edits_equal_fresh_encoding():
         assert edited.last == bpe.PrefixEncoding(vocabulary, data[:start] + new + data[stop:] + b"tion").last
 
 
+def test_full_encoder_stores_are_small():
+    vocabulary, rng = bpe.Vocabulary.read(ranks_path()), random.Random(3)
+    words = {"".join(rng.choice("aabetinsr") for _ in range(rng.randint(5, 20))) for _ in range(8000)}
+    encoder, text = bpe.TextEncoder(vocabulary), " ".join(words)
+    tracemalloc.start()
+    encoder.encode(text)
+    used = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert used / max(len(words), len(vocabulary.fits)) * bpe.REMEMBERED < 30e6
+
+
 def test_benchmark_windows(spark):
     items = [(1, prose(5, 30)), (1, prose(5, 30)), (2, "Two words"), (None, "one"), (4, None), (5, "")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
