@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartfold.llm.set_join import unconnected_pairs
+from chartfold.llm.set_join import SUM_WORDS, unconnected_pairs
+from chartfold.llm.set_join import may_be_alike as _may_be_alike
 from chartfold.operators.graph import components_of_edges
 from chartfold.operators.storage import materialize
 
@@ -31,9 +32,6 @@ SIGNED = 64
 #: Lines of a band up to which all its pairs are compared; in larger ones, those that share rare shingles.
 PAIRED = 4096
 
-#: Words of 64 bits in which a line's shingles are summed up.
-SUM_WORDS = 16
-
 #: Rows of two longs up to which a table is sent to all tasks; larger ones are joined by a shuffle.
 SENT_ROWS = 1_000_000
 
@@ -163,7 +161,7 @@ def _later_alike(different: DataFrame, lines: DataFrame, percent: int) -> DataFr
         texts = _texts_of(large.select("line.*"), lines)
         hashes = F.transform(_shingles(F.col("text")), lambda s: F.xxhash64(s))
         sets = large.join(texts, "line").select(F.col("line").alias("id"), "component", hashes.alias("elements"))
-        pairs = pairs.unionByName(unconnected_pairs(sets, percent))
+        pairs = pairs.unionByName(unconnected_pairs(sets, sums.withColumnRenamed("line", "id"), percent))
     links = links.unionByName(_alike_pairs(pairs, lines, sums, percent))
     return components_of_edges(links).where("id != component").select("id.*")
 
@@ -186,13 +184,6 @@ def _shingle_sums(named: DataFrame, lines: DataFrame) -> DataFrame:
     return materialize(summed.select(F.struct("id", "at").alias("line"), F.struct("n", *[f"w{w}" for w in range(SUM_WORDS)]).alias("sum")))
 
 
-def _may_be_alike(one: Column, other: Column, percent: int) -> Column:
-    """False only where two lines have too many different shingles to share ``percent`` per cent."""
-    differing = sum((F.bit_count(one[f"w{w}"].bitwiseXOR(other[f"w{w}"])) for w in range(SUM_WORDS)), F.lit(0))
-    close = F.least(one["n"], other["n"]) * 100 >= F.greatest(one["n"], other["n"]) * percent
-    return close & (differing * (100 + percent) <= (one["n"] + other["n"]) * (100 - percent))
-
-
 def _texts_of(named: DataFrame, lines: DataFrame) -> DataFrame:
     """``line, text`` of the lines that ``named`` gives by ``id, at``."""
     found = lines.join(_sent_if_small(materialize(named.distinct())), ["id", "at"])

@@ -13,12 +13,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartfold.llm.set_join import unconnected_pairs
+from chartfold.llm.set_join import SUM_WORDS, may_be_alike, unconnected_pairs
 from chartfold.llm.texts import RangeHashes, map_texts, mix
 from chartfold.operators.graph import components_of_edges
 from chartfold.operators.storage import materialize
 
-#: Members of a table bucket with which the others are compared first; a bucket of no more has all its pairs compared.
+#: Heaviest members of a table bucket with which the others are compared; a bucket of no more has all its pairs compared.
 HEADS = 16
 
 
@@ -125,37 +125,61 @@ def _buckets(heads: DataFrame, keys: int) -> DataFrame:
 def _links(buckets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Confirmed links ``src, dst`` that connect what the buckets bring together.
 
-    All pairs of a small bucket are compared. In a larger one every member is
-    compared with the heaviest one and with one drawn at random per bucket; a
-    member left without a link is then compared with all heavy ones. What few
-    edits part from a group's common text is heavy, so this connects most of a
-    group. Members of a large bucket that is still in several components are
-    joined by their rarest shingles, which finds every link that is left.
+    Every document is first compared with one other, the heaviest of all that it
+    meets. What few edits part from a group's common text is heavy, so this
+    connects most of a group, however large, by one comparison for each member.
+    Only buckets that are then still in several components go on. There the
+    members are compared with the heaviest ones, which are all of a small bucket.
+    Members of a large bucket that is in several components even then are joined
+    by their rarest shingles, which finds every link that is left. Documents of
+    one component are not compared again, and bit sums rule out unlike ones
+    before any text is joined.
     """
-    heaviest = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight"), "id"))
-    heads = materialize(buckets.withColumn("place", heaviest).where(F.col("place") <= HEADS).select("bucket", F.col("id").alias("dst"), "place"))
-    drawn = F.min(F.struct(F.xxhash64("id", "bucket"), "id"))["id"]
-    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n"), drawn.alias("drawn")).where("n > 1")
-    rows = materialize(buckets.select("bucket", F.col("id").alias("src")).join(sizes, "bucket"))
-    large = rows.where(F.col("n") > HEADS)
+    heaviest = F.struct((-F.col("weight")).alias("light"), "id")
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.min(heaviest).alias("heaviest")).where("n > 1")
+    rows = materialize(buckets.withColumnRenamed("id", "src").join(sizes, "bucket"))
     texts = materialize(texts.join(rows.select(F.col("src").alias("id")), "id", "left_semi"))
-
-    pairs = rows.where(F.col("n") <= HEADS).select("bucket", "src").join(heads, "bucket").select("src", "dst")
-    pairs = pairs.unionByName(large.join(heads.where("place = 1"), "bucket").select("src", "dst"))
-    pairs = pairs.unionByName(large.select("src", F.col("drawn").alias("dst")))
-    first = materialize(_confirmed(pairs, texts, size, percent))
-    left = large.join(first.select(F.explode(F.array("src", "dst")).alias("src")), "src", "left_anti")
-    links = materialize(first.unionByName(_confirmed(left.join(heads, "bucket").select("src", "dst"), texts, size, percent)))
+    met = rows.groupBy("src").agg(F.min("heaviest")["id"].alias("dst"))
+    links = materialize(_confirmed(met, texts, size, percent))
+
+    rows = _still_apart(rows.drop("heaviest"), links)
+    sums = _bit_sums(texts.join(rows.select(F.col("src").alias("id")), "id", "left_semi"), size)
+    summed = materialize(rows.join(sums.withColumnRenamed("id", "src"), "src"))
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight"), "src"))
+    heads = summed.withColumn("place", place).where(F.col("place") <= HEADS)
+    heads = heads.select("bucket", F.col("src").alias("dst"), F.col("component").alias("other"), F.col("sum").alias("other sum"))
+    near = (F.col("component") != F.col("other")) & may_be_alike(F.col("sum"), F.col("other sum"), percent)
+    pairs = summed.join(heads, "bucket").where(near).select("src", "dst")
+    links = materialize(links.unionByName(_confirmed(pairs, texts, size, percent)))
+    large = rows.where(F.col("n") > HEADS).drop("component")
     if large.isEmpty():
         return links
 
-    found = components_of_edges(links).withColumnRenamed("id", "src")
-    large = materialize(large.join(found, "src", "left").select("bucket", "src", F.coalesce("component", "src").alias("component")))
-    mixed = large.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
-    rows = large.join(mixed, "bucket", "left_semi").select(F.col("src").alias("id"), "component").distinct()
+    rows = _still_apart(large, links).select(F.col("src").alias("id"), "component").distinct()
     start = lambda: lambda values: [[shingles(v, size).view(np.int64) for v in values]]
     sets = map_texts(rows.join(texts, "id"), "text", start, {"elements": "array<bigint>"}, ["id", "component"])
-    return links.unionByName(_confirmed(unconnected_pairs(sets, percent), texts, size, percent))
+    return links.unionByName(_confirmed(unconnected_pairs(sets, sums, percent), texts, size, percent))
+
+
+def _still_apart(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows (``bucket, src`` and more) of buckets that the links leave in several components, with their ``component``."""
+    found = components_of_edges(links).withColumnRenamed("id", "src")
+    rows = materialize(rows.join(found, "src", "left").withColumn("component", F.coalesce("component", "src")))
+    mixed = rows.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
+    return materialize(rows.join(mixed, "bucket", "left_semi"))
+
+
+def _bit_sums(texts: DataFrame, size: int) -> DataFrame:
+    """``id, sum``: how many shingles each text has, and their bit sum."""
+
+    def sum_up(text: bytes | None) -> tuple[int, np.ndarray]:
+        hashes = shingles(text, size)
+        flips = np.bincount((hashes % np.uint64(64 * SUM_WORDS)).astype(np.int64), minlength=64 * SUM_WORDS)
+        return len(hashes), np.packbits(flips.astype(np.uint8) & 1).view(np.int64)
+
+    start = lambda: lambda values: list(zip(*map(sum_up, values), strict=True))
+    summed = map_texts(texts, "text", start, {"n": "bigint", "words": "array<bigint>"}, ["id"])
+    return materialize(summed.select("id", F.struct("n", *[F.get("words", F.lit(w)).alias(f"w{w}") for w in range(SUM_WORDS)]).alias("sum")))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:

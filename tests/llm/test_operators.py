@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import os
 import random
-import tracemalloc
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -233,6 +233,19 @@ def test_light_members_of_a_large_bucket_are_compared(spark):
     assert sorted((r.src, r.dst) for r in links) == [(i + 10, i) for i in range(30, 40)]
 
 
+def test_a_group_takes_one_comparison_for_each_member(spark, monkeypatch):
+    base, compared, confirmed = prose(7, 400).split(), [], near_dedup._confirmed
+
+    def counted(pairs, *rest):
+        compared.append(pairs.where("src != dst").distinct().count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(near_dedup, "_confirmed", counted)
+    texts = [" ".join(base[:i] + ["new"] + base[i + 1 :]) for i in range(5, 395, 10)]
+    rows = near_dedup.link_near_duplicates(documents(spark, texts)).collect()
+    assert {r.component_id for r in rows} == {0} and sum(compared) <= 2 * len(texts)
+
+
 def test_article_text(spark):
     page = """<html><head><title>t</title></head><body><nav><a>Home</a></nav><div class="cookie notice">We use cookies</div>
     <article><h1>A &amp; B</h1><p>First <b>bold</b>\n line<p>Second</p><script>var x = "</p>";</script></article><footer>end</footer>"""
