@@ -17,17 +17,17 @@ from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-#: Words remembered per process (about 200 MB); the store starts anew when it is full.
+#: Words remembered per process (about 200 MB). When half of them are new, those not met since leave.
 REMEMBERED = 1_000_000
 
 #: Characters beyond which a word is not remembered.
 LONG_WORD = 100
 
-#: Words that reach the model unchanged, but for the space before them.
-_LETTERS = re.compile(" ?[A-Za-z]+")
+#: Latin and Cyrillic letters, of which most words consist.
+LETTERS = [chr(i) for i in (*range(65, 91), *range(97, 123), *range(0xC0, 0x250), *range(0x400, 0x530)) if chr(i).isalpha()]
 
-#: Marks that are never in one token with an ASCII letter or digit before them.
-MARKS = frozenset(".,;:!?")
+#: Letters and digits before ASCII marks. But for the apostrophe, such marks are never in one token with what is before them.
+_CLOSED = re.compile(rf"([0-9{''.join(LETTERS)}]+)([!-&(-/:-@\[-`{{-~]+)")
 
 
 class WordIds(dict):
@@ -39,21 +39,26 @@ class WordIds(dict):
 
     def __init__(self, encode: Callable[[str], list[int]], lower: bool = False):
         super().__init__()
-        self._encode, self.lower = encode, lower
+        self._encode, self.lower, self._older = encode, lower, {}
 
     def __missing__(self, word: str) -> bytes:
-        # Capitals and closing marks cost little to set apart, so only what is left is remembered.
-        if self.lower and word.isascii() and word != (small := word.lower()):
-            return self[small]
-        if word[-1:] in MARKS and word[-2:-1].isascii() and word[-2:-1].isalnum():
-            return self[word[:-1]] + self[word[-1]]
-        ids = array("I", self._encode(word)).tobytes()
+        ids = self._older.get(word)
+        if ids is None:
+            ids = self._found(word)
         if len(word) <= LONG_WORD:
-            if len(self) >= REMEMBERED:
+            if len(self) >= REMEMBERED // 2:
+                self._older = dict(self)
                 self.clear()
             self[word] = ids
         return ids
 
+    def _found(self, word: str) -> bytes:
+        if self.lower and word.isascii() and word != (small := word.lower()):
+            return self[small]
+        if closed := _CLOSED.fullmatch(word):
+            return self[closed[1]] + self[closed[2]]
+        return array("I", self._encode(word)).tobytes()
+
 
 def share_file(spark: SparkSession, path: str) -> str:
     """Send a tokenizer's file (a few megabytes at most) to all executors; its name there."""
@@ -66,11 +71,15 @@ def json_word_ids(name: str) -> WordIds:
     """Ids by a JSON file of the ``tokenizers`` library, one store per Python worker."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
     tokenizer = Tokenizer.from_file(SparkFiles.get(name))
-    lower, model = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A") == "a", tokenizer.model
+    normal = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+    # What the model sees of each letter. It gets words of letters alone directly, which takes a third of the time.
+    seen = {letter: tokenizer.pre_tokenizer.pre_tokenize_str(normal(letter)) for letter in LETTERS}
+    seen = {letter: parts[0][0] for letter, parts in seen.items() if len(parts) == 1}
+    known, table, model = seen.keys(), str.maketrans(seen), tokenizer.model
 
     def encode(word: str) -> list[int]:
-        if _LETTERS.fullmatch(word):  # the model alone takes a third of the time
-            return [token.id for token in model.tokenize(word.replace(" ", "Ġ"))]
+        if word and known >= set(word):
+            return [token.id for token in model.tokenize(word.translate(table))]
         return tokenizer.encode(word, add_special_tokens=False).ids
 
-    return WordIds(encode, lower)
+    return WordIds(encode, normal("A") == "a")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from chartfold.llm import alignment, jobs, periodic_runs, wavelet
+from chartfold.llm import alignment, jobs, periodic_runs, wavelet, words
 from tests.llm.test_operators import ODD, documents, prose
 
 TEXTS = [*ODD, "A  b\n\n c\t\td   e", "say <|endoftext|> or </s> ▁ now", " lead", "trail  ", "\n", "zażółć gęślą don't 1234", prose(4, 40), prose(4, 40)]
@@ -57,6 +57,24 @@ def test_token_files_of_an_empty_table(spark, tmp_path):
     assert wavelet.read_tokens(spark, f"{tmp_path}/none").count() == 0
 
 
+def test_word_ids_are_asked_for_once(monkeypatch):
+    monkeypatch.setattr(words, "REMEMBERED", 8)
+    asked = []
+    ids = words.WordIds(lambda word: asked.append(word) or [len(asked)], lower=True)
+    assert ids["réré%%%"] == ids["réré"] + ids["%%%"] and ids["And,"] == ids["and"] + ids[","]
+    for i in range(20):  # a word that is met again and again stays, however many others come
+        assert ids["and"] == ids["And"] and ids[f"{i}'s"]
+    assert asked == ["réré", "%%%", "and", ",", *(f"{i}'s" for i in range(20))]
+
+
+def test_word_ids_equal_those_of_the_library(monkeypatch):
+    monkeypatch.setattr(words.SparkFiles, "get", tokenizer)
+    plain, known = Tokenizer.from_file(tokenizer("word_bpe_49k.json")), words.json_word_ids.__wrapped__("word_bpe_49k.json")
+    text = "İstanbul ÀÉ%% x<|endoftext|> a's, don't! ǅungla ŉ ẞ ß ſ МОСКВА Ёлка, ӂ %%%'s a' 12,, 3½. x_y_ é́ é, `a` b12.. k<="
+    for word in [*text.split(), *(f"{letter}é" for letter in words.LETTERS)]:
+        assert np.frombuffer(known[word], "<u4").tolist() == plain.encode(word, add_special_tokens=False).ids
+
+
 def plain_alignment(texts):
     """Groups of each text by a walk over both lists of tokens, and how many texts link each pair of ids."""
     a_side, b_side = Tokenizer.from_file(tokenizer("byte_bpe_50k.json")), SentencePieceProcessor(model_file=tokenizer("piece_bpe_32k.model"))
