@@ -37,6 +37,9 @@ CHUNK_BYTES = 3_000_000
 #: Links of one group beyond which its repeated ids are counted instead of listed.
 LARGE_GROUP = 1000
 
+#: Bytes of compressed ids whose links are made at a time; they take many times that memory.
+LINKED_BYTES = 300_000
+
 _CODEC = pa.Codec("zstd", 6)
 
 _LISTS = ["a_ids", "b_ids", "a_sizes", "b_sizes"]
@@ -169,10 +172,13 @@ def _chunk_counts(encoded: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, table in _by_chunk(batches):
-            doc, pair, _ = _links(*[_unpacked(table[c]) for c in _LISTS])
-            links = pa.table({"doc": doc, "pair": pair}).group_by(["doc", "pair"], use_threads=False).aggregate([])
-            counts = links.group_by("pair", use_threads=False).aggregate([([], "count_all")])
-            counts = pa.table({"chunk": np.full(len(counts), chunk), "pair": counts["pair"], "docs": counts["count_all"]})
+            found = []
+            for part in _parts(table):
+                doc, pair, _ = _links(*[_unpacked(part[c]) for c in _LISTS])
+                links = pa.table({"doc": doc, "pair": pair}).group_by(["doc", "pair"], use_threads=False).aggregate([])
+                found.append(links.group_by("pair", use_threads=False).aggregate([([], "count_all")]))
+            counts = pa.concat_tables(found).group_by("pair", use_threads=False).aggregate([("count_all", "sum")])
+            counts = pa.table({"chunk": np.full(len(counts), chunk), "pair": counts["pair"], "docs": counts["count_all_sum"]})
             yield from counts.to_batches(max_chunksize=100_000)
 
     return encoded.select("chunk of texts", *_LISTS).mapInArrow(run, "chunk bigint, pair bigint, docs bigint")
@@ -188,6 +194,13 @@ def _by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table
                 yield int(chunks[start]), pa.Table.from_batches([batch.slice(start, end - start)])
 
 
+def _parts(rows: pa.Table) -> Iterator[pa.Table]:
+    """A few documents at a time, so that the memory for links does not depend on the size of a chunk."""
+    for batch in rows.combine_chunks().to_batches():
+        for part in slices(batch.select(_LISTS), LINKED_BYTES):
+            yield pa.Table.from_batches([part])
+
+
 def align_tokens(docs: DataFrame, byte_bpe: str, piece_model: str, keep: list[str] | None = None) -> DataFrame:
     """Link the tokens of two tokenizers in every whole ``text`` and weigh the links by the corpus.
 
@@ -216,25 +229,31 @@ def align_tokens(docs: DataFrame, byte_bpe: str, piece_model: str, keep: list[st
     known = partial.select("chunk", "pair").join(counts, "pair").select("chunk", "pair", "n", "best")
 
     def weigh(rows: pa.Table, pairs: pa.Table) -> pa.Table:
-        lists = [_unpacked(rows[c]) for c in _LISTS]
-        a, b, a_sizes, b_sizes = lists
-        doc, pair, times = _links(*lists)
         pairs = pairs.sort_by("pair")
-        at = np.searchsorted(pairs["pair"].to_numpy(), pair)
-        total = lambda values: pa.array(_sums(doc, values, len(rows)))
-        groups = pc.binary_join_element_wise(_written(a, a_sizes), _written(b, b_sizes), "|")
-        values = {
-            "n_a": pc.list_value_length(a), "n_b": pc.list_value_length(b), "n_groups": pc.list_value_length(a_sizes),
-            "n_links": total(times), "n_best": total(times * pairs["best"].to_numpy()[at]), "weight": total(times * pairs["n"].to_numpy()[at]),
-            "alignment": pc.binary_join(pa.ListArray.from_arrays(a_sizes.offsets, groups), ";"),
-        }
-        return pa.table({c: rows[c] for c in keep} | {c: pc.cast(v, pa.int64()) if c != "alignment" else v for c, v in values.items()})
+        known = [pairs[c].to_numpy() for c in ("pair", "n", "best")]
+        added = pa.concat_tables([_weighed(part, *known) for part in _parts(rows)])
+        return pa.table({c: rows[c] for c in keep} | {c: added[c] for c in new})
 
     types = {f.name: f.dataType.simpleString() for f in docs.schema.fields}
     schema = ", ".join([*(f"`{c}` {types[c]}" for c in keep), *(f"{c} {t}" for c, t in new.items())])
     return encoded.groupBy("chunk of texts").cogroup(known.groupBy("chunk")).applyInArrow(weigh, schema)
 
 
+def _weighed(rows: pa.Table, pairs: np.ndarray, n: np.ndarray, best: np.ndarray) -> pa.Table:
+    """The new columns of some documents. ``pairs`` are sorted; ``n`` documents link each, and ``best`` marks the highest ``n`` of an id."""
+    a, b, a_sizes, b_sizes = lists = [_unpacked(rows[c]) for c in _LISTS]
+    doc, pair, times = _links(*lists)
+    at = np.searchsorted(pairs, pair)
+    total = lambda values: pa.array(_sums(doc, values, len(rows)))
+    length = lambda ids: pc.cast(pc.list_value_length(ids), pa.int64())
+    groups = pc.binary_join_element_wise(_written(a, a_sizes), _written(b, b_sizes), "|")
+    return pa.table({
+        "n_a": length(a), "n_b": length(b), "n_groups": length(a_sizes),
+        "n_links": total(times), "n_best": total(times * best[at]), "weight": total(times * n[at]),
+        "alignment": pc.binary_join(pa.ListArray.from_arrays(a_sizes.offsets, groups), ";"),
+    })
+
+
 def _sums(at: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
     """Exact sums of whole numbers per place."""
     out = np.zeros(n, np.int64)

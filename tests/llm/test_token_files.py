@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -118,6 +119,19 @@ def test_alignment_equals_a_plain_walk(spark, monkeypatch, chunk_bytes):
         assert row.weight == sum(n * counts[pair] for pair, n in pairs.items())
 
 
+def test_links_are_made_for_a_few_documents_at_a_time(monkeypatch):
+    monkeypatch.setattr(alignment, "LINKED_BYTES", 2000)
+    rng = np.random.default_rng(1)
+    ids = [pa.array(rng.integers(0, 50, (60, 40)).astype(np.int32).tolist(), pa.list_(pa.int32())) for _ in range(2)]
+    sizes = pa.array([[3, 1, 6] * 4] * 60, pa.list_(pa.int32()))
+    rows = pa.table(dict(zip(alignment._LISTS, map(alignment._packed, [*ids, sizes, sizes]), strict=True)))
+    pairs = np.unique(np.add.outer(np.arange(50) << 32, np.arange(50)))
+    known = pairs, rng.integers(1, 9, len(pairs)), rng.random(len(pairs)) < 0.5
+    parts = list(alignment._parts(rows))
+    assert len(parts) > 3 and max(part.nbytes for part in parts) < 3000
+    assert pa.concat_tables([alignment._weighed(part, *known) for part in parts]).equals(alignment._weighed(rows, *known))
+
+
 def test_alignment_of_an_empty_table(spark):
     docs = documents(spark, ["x"]).limit(0)
     assert alignment.align_tokens(docs, tokenizer("byte_bpe_50k.tiktoken"), tokenizer("piece_bpe_32k.model")).count() == 0
